@@ -13,6 +13,28 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+# Session settings every plan of this package relies on.
+#  - Constraint propagation derives every combination of inferred constraints
+#    through column aliases; over the wide typed projections of the store
+#    tables (20 to 40 cast columns) it takes minutes and gigabytes of driver
+#    memory to plan, while the filters it would add are already explicit.
+#  - Adaptive execution re-plans joins and partition counts from runtime sizes
+#    and splits skewed shuffle partitions.
+SESSION_SETTINGS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply ``SESSION_SETTINGS`` to the session (idempotent) and return it."""
+    for key, value in SESSION_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
 

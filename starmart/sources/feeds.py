@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.schemas import RAW_SCHEMAS
+from starmart.session import prepare
 
 FEEDS = tuple(RAW_SCHEMAS)
 
@@ -19,7 +20,12 @@ def feed_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed with its declared schema (no inference pass)."""
+    """Read one raw feed with its declared schema (no inference pass).
+
+    The session is prepared with the package's settings first (see
+    ``starmart.session.prepare``).
+    """
+    prepare(spark)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(feed_path(root, name))
 
 
