@@ -31,7 +31,7 @@ from starmart.schemas import (
     WEATHER_PRECIPITATION,
     WEATHER_TEMPERATURE,
 )
-from starmart.session import scratch_path
+from starmart.session import materialize, scratch_path
 from starmart.sources.feeds import read_feed
 from starmart.sources.files import read_csv
 from starmart.sources.store import ParquetStore, as_quarantine_records
@@ -47,8 +47,9 @@ def _reason(df: DataFrame, rule: str) -> DataFrame:
 class _Loader:
     """Loads the nine store tables of one load id, parents first."""
 
-    def __init__(self, spark: SparkSession, store: ParquetStore, load_id: str, mode: str):
+    def __init__(self, spark: SparkSession, store: ParquetStore, load_id: str, mode: str, tables=None):
         self.spark = spark
+        self.tables = set(tables) if tables is not None else None
         self.store = store
         self.load_id = load_id
         self.mode = mode
@@ -89,6 +90,8 @@ class _Loader:
 
     def _done(self, spec) -> bool:
         """True when this load id already completed the table (a rerun skips it)."""
+        if self.tables is not None and spec.name not in self.tables:
+            return True
         found = self.store.loaded(spec.name, self.load_id) if self.mode == "append" else None
         if found:
             self.stats.append((spec.name, found["input_rows"], found["loaded_rows"],
@@ -107,7 +110,8 @@ class _Loader:
         rejected.append(key_rejected)
         existing = self._existing(spec)
         if existing is not None:
-            stored = existing.select(F.col("id").alias("_stored")).distinct()
+            # A snapshot: this load's own write must not count as already stored.
+            stored = materialize(existing.select(F.col("id").alias("_stored")).distinct())
             tagged = kept.join(stored, kept["id"] == stored["_stored"], "left")
             rejected.append(_reason(tagged.where(F.col("_stored").isNotNull()).drop("_stored"),
                                     "id already stored"))
@@ -143,6 +147,7 @@ def run_ods(
     store: ParquetStore,
     load_id: str = "initial",
     mode: str = "overwrite",
+    tables=None,
 ) -> DataFrame:
     """Clean, type, key-check and write the nine store tables; returns per-table statistics.
 
@@ -151,9 +156,10 @@ def run_ods(
     keeps earlier loads, continues serial ids after them, refuses keys that
     are already stored, and skips tables this ``load_id`` already completed,
     so rerunning a load that stopped part-way finishes it without duplicates.
+    ``tables`` limits the load to the named tables (parents must be loaded).
     """
     store.create_tables(ODS_TABLES)
-    job = _Loader(spark, store, load_id, mode)
+    job = _Loader(spark, store, load_id, mode, tables)
 
     business_in = staged["business"]
     job.natural_key_table(BUSINESS, business_in, ods.typed_business(business_in), [])
