@@ -63,21 +63,23 @@ def first_failed_rule(rules: Sequence[Rule]) -> Column:
 def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into rows passing every rule and rows failing one.
 
-    The rejected frame carries ``failed_rule``, the first rule the row failed.
-    Kept plus rejected is exactly the input.
+    The kept rows come from a plain conjunction of the rule predicates, which
+    Catalyst splits and pushes into the scan (null checks, for example, reach
+    the Parquet reader); a null predicate drops the row just as a failed one
+    does.  The rejected frame carries ``failed_rule``, the first rule the row
+    failed.  Kept plus rejected is exactly the input.
     """
-    tagged = df.withColumn(FAILED_RULE, first_failed_rule(rules))
-    kept = tagged.where(F.col(FAILED_RULE).isNull()).drop(FAILED_RULE)
-    rejected = tagged.where(F.col(FAILED_RULE).isNotNull())
+    kept = keep_passing(df, rules)
+    rejected = df.withColumn(FAILED_RULE, first_failed_rule(rules)).where(F.col(FAILED_RULE).isNotNull())
     return kept, rejected
 
 
 def keep_passing(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows passing every rule, as one conjunctive filter Catalyst can push down."""
-    cond = F.lit(True)
+    """Rows for which every rule is true, as one conjunctive filter."""
+    cond = None
     for r in rules:
-        cond = cond & F.coalesce(r.keep, F.lit(False))
-    return df.where(cond)
+        cond = r.keep if cond is None else (cond & r.keep)
+    return df if cond is None else df.where(cond)
 
 
 def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
