@@ -66,7 +66,7 @@ class _Loader:
 
     def _finish(self, spec, input_df: DataFrame, kept: DataFrame, rejected: list[DataFrame]) -> None:
         """Write kept rows and the quarantine, then record the load's statistics."""
-        input_rows = input_df.count()
+        input_rows = input_df.count()  # also fills the input's cache (see ``run_ods``)
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store.write(kept, spec, self.load_id, self.mode)
@@ -160,6 +160,19 @@ def run_ods(
     """
     store.create_tables(ODS_TABLES)
     job = _Loader(spark, store, load_id, mode, tables)
+    # Each staged input feeds a count, the kept rows and the quarantine; keep
+    # the parsed rows (spilling to disk as needed) instead of parsing the
+    # CSV three times.
+    staged = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in staged.items()}
+    try:
+        _load_all(spark, store, job, staged)
+    finally:
+        for df in staged.values():
+            df.unpersist()
+    return spark.createDataFrame(job.stats, STATS_SCHEMA)
+
+
+def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged: dict[str, DataFrame]) -> None:
 
     business_in = staged["business"]
     job.natural_key_table(BUSINESS, business_in, ods.typed_business(business_in), [])
@@ -216,8 +229,6 @@ def run_ods(
 
     job.serial_table(WEATHER_PRECIPITATION, precip_in, build_precip)
 
-    return spark.createDataFrame(job.stats, STATS_SCHEMA)
-
 
 def run_mart(
     spark: SparkSession,

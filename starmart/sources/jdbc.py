@@ -38,7 +38,7 @@ class Connection:
         return out
 
 
-def read_table(
+def read_jdbc(
     spark: SparkSession,
     conn: Connection,
     table: str,
@@ -63,8 +63,8 @@ def read_table(
     return reader.load()
 
 
-def append_table(df: DataFrame, conn: Connection, spec: TableSpec, table: str | None = None,
-                 batch_size: int = 10_000, partitions: int | None = None) -> None:
+def append_jdbc(df: DataFrame, conn: Connection, spec: TableSpec, table: str | None = None,
+                batch_size: int = 10_000, partitions: int | None = None) -> None:
     """Append rows to ``table`` (created if absent), matching columns by name.
 
     Rows are conformed to the spec's types first.  When the spec has a primary
@@ -78,7 +78,7 @@ def append_table(df: DataFrame, conn: Connection, spec: TableSpec, table: str |
         raise ValueError(f"rows do not fit the declared types of {target}")
     if spec.primary_key:
         try:
-            existing = read_table(spark, conn, f"(SELECT {spec.primary_key} FROM {target}) keys")
+            existing = read_jdbc(spark, conn, f"(SELECT {spec.primary_key} FROM {target}) keys")
         except Exception:
             existing = None
         if existing is not None:

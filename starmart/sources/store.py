@@ -129,6 +129,13 @@ class ParquetStore:
         return rows[0].asDict() if rows else None
 
 
+def create_tables(spark: SparkSession, specs, root: str) -> ParquetStore:
+    """Create the typed tables of ``specs`` under ``root``, leaving existing ones alone."""
+    store = ParquetStore(spark, root)
+    store.create_tables(specs)
+    return store
+
+
 def as_quarantine_records(rejected: DataFrame) -> DataFrame:
     """(failed_rule, record): the rejected row's other columns kept as one JSON text."""
     cols = [c for c in rejected.columns if c != FAILED_RULE]

@@ -44,3 +44,33 @@ def test_malformed_json_line_is_kept(spark):
     assert rows["r1"].text == "fine\nthanks" and rows["r1"].corrupt_record is None
     broken = [r for r in df.collect() if r.review_id is None]
     assert len(broken) == 1 and broken[0].corrupt_record == bad
+
+
+def test_json_feeds_stage_unchanged(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from starmart.plans.staging import run_staging_from_json
+    from starmart.sources.feeds import read_feed
+
+    root = data_dir("sf0.001")
+    raw = tempfile.mkdtemp(prefix="raw-")
+    for name in ("business", "users", "checkin", "tip", "review"):
+        df = read_feed(spark, root, name)
+        df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).write.text(
+            os.path.join(raw, name))
+    staging_root = os.path.join(tempfile.mkdtemp(prefix="staged-"), "s")
+    counts = {r.staged_table: r.rows_written for r in run_staging_from_json(spark, raw, staging_root).collect()}
+    assert counts["review"] == read_feed(spark, root, "review").count()
+    assert counts["hours"] == counts["business"] == read_feed(spark, root, "business").count()
+
+
+def test_typing_operators(spark):
+    from starmart.operators.typing import add_day_key, add_length, cast_doubles, cast_integers, parse_timestamps
+
+    df = spark.createDataFrame([("2020-02-29 23:59:59", "3.7", "4.5", "abc"),
+                                ("2020-02-30 00:00:00", "x", "five", None)], "d string, n string, s string, t string")
+    out = add_length(add_day_key(cast_doubles(cast_integers(df, ["n"]), ["s"]), "d", "day"), "t", "len")
+    out = parse_timestamps(out, ["d"])
+    rows = [tuple(r) for r in out.select("n", "s", "day", "len").collect()]
+    assert rows == [(3, 4.5, "20200229", 3), (None, None, None, None)]
