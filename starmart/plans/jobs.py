@@ -9,6 +9,8 @@ the job goes on.  Parents load before their children.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,34 +171,47 @@ def run_ods(
     finally:
         for df in staged.values():
             df.unpersist()
-    return spark.createDataFrame(job.stats, STATS_SCHEMA)
+    order = {spec.name: i for i, spec in enumerate(ODS_TABLES)}
+    return spark.createDataFrame(sorted(job.stats, key=lambda row: order[row[0]]), STATS_SCHEMA)
+
+
+def _in_parallel(tasks, workers: int) -> None:
+    """Run independent table loads as concurrent Spark jobs; re-raise the first failure."""
+    if workers <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
 
 
-def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged: dict[str, DataFrame]) -> None:
+def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged: dict[str, DataFrame],
+              workers: int = 4) -> None:
+    """Parents first (business and user together), then all children and weather together.
 
+    Tables without a dependency between them are independent Spark jobs, so
+    they are submitted concurrently; the scheduler interleaves their tasks,
+    which keeps executors busy while small tables commit.
+    """
     business_in = staged["business"]
-    job.natural_key_table(BUSINESS, business_in, ods.typed_business(business_in), [])
     users_in = staged["user"]
-    job.natural_key_table(USER, users_in, ods.typed_users(users_in), [])
+    _in_parallel([
+        lambda: job.natural_key_table(BUSINESS, business_in, ods.typed_business(business_in), []),
+        lambda: job.natural_key_table(USER, users_in, ods.typed_users(users_in), []),
+    ], workers)
 
     businesses = store.read(BUSINESS).select("id")
     users = store.read(USER).select("id")
     by_business = [("business_id", businesses)]
 
     checkin_in = staged["checkin"]
-    job.serial_table(CHECKIN, checkin_in, lambda s: _numbered(
-        checkin_in.select("business_id", "date"), CHECKIN, ["business_id", "date"], s), by_business)
-
     hours_in = staged["hours"]
-    job.serial_table(HOURS, hours_in, lambda s: _numbered(
-        ods.hours_rows(hours_in), HOURS, ["business_id", *HOURS.columns[2:]], s), by_business)
-
     attributes_in = staged["attributes"]
-    job.serial_table(ATTRIBUTES, attributes_in, lambda s: _numbered(
-        ods.attribute_rows(attributes_in), ATTRIBUTES, ["business_id", *ATTRIBUTES.columns[2:]], s),
-        by_business)
-
     tip_in = staged["tip"]
+    review_in = staged["review"]
+    temp_in = staged["temperature"]
+    precip_in = staged["precipitation"]
 
     def build_tip(start):
         kept, rejected = ods.split_tips(tip_in)
@@ -204,20 +219,6 @@ def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged:
             kept, TIP, ["business_id", "user_id", "date", "compliment_count", "text"], start)
         return numbered, [rejected] + type_rejected
 
-    job.serial_table(TIP, tip_in, build_tip, by_business + [("user_id", users)])
-
-    review_in = staged["review"]
-    kept, rule_rejected = ods.split_reviews(review_in)
-    job.natural_key_table(REVIEW, review_in, kept, [rule_rejected],
-                          by_business + [("user_id", users)])
-
-    temp_in = staged["temperature"]
-    job.serial_table(WEATHER_TEMPERATURE, temp_in, lambda s: _numbered(
-        ods.typed_temperature(temp_in), WEATHER_TEMPERATURE,
-        ["date", "min", "max", "normal_min", "normal_max"], s, bounded=True))
-
-    precip_in = staged["precipitation"]
-
     def build_precip(start):
         typed = ods.typed_precipitation(precip_in)
         over = _reason(typed.where(F.col("_amount_overflow")).drop("_amount_overflow"),
@@ -227,7 +228,25 @@ def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged:
                                        ["date", "precipitation", "precipitation_normal"], start, bounded=True)
         return numbered, rejected + [over]
 
-    job.serial_table(WEATHER_PRECIPITATION, precip_in, build_precip)
+    def load_review():
+        kept, rule_rejected = ods.split_reviews(review_in)
+        job.natural_key_table(REVIEW, review_in, kept, [rule_rejected], by_business + [("user_id", users)])
+
+    _in_parallel([
+        load_review,
+        lambda: job.serial_table(TIP, tip_in, build_tip, by_business + [("user_id", users)]),
+        lambda: job.serial_table(CHECKIN, checkin_in, lambda s: _numbered(
+            checkin_in.select("business_id", "date"), CHECKIN, ["business_id", "date"], s), by_business),
+        lambda: job.serial_table(HOURS, hours_in, lambda s: _numbered(
+            ods.hours_rows(hours_in), HOURS, ["business_id", *HOURS.columns[2:]], s), by_business),
+        lambda: job.serial_table(ATTRIBUTES, attributes_in, lambda s: _numbered(
+            ods.attribute_rows(attributes_in), ATTRIBUTES, ["business_id", *ATTRIBUTES.columns[2:]], s),
+            by_business),
+        lambda: job.serial_table(WEATHER_TEMPERATURE, temp_in, lambda s: _numbered(
+            ods.typed_temperature(temp_in), WEATHER_TEMPERATURE,
+            ["date", "min", "max", "normal_min", "normal_max"], s, bounded=True)),
+        lambda: job.serial_table(WEATHER_PRECIPITATION, precip_in, build_precip),
+    ], workers)
 
 
 def run_mart(
