@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.rules import FAILED_RULE
 from starmart.schemas import TableSpec
+from starmart.session import broadcast_if_small
 
 
 def _typed(df: DataFrame, spec: TableSpec):
@@ -118,12 +119,19 @@ def foreign_key_violations(child: DataFrame, col: str, parent: DataFrame, key: s
 
 
 def drop_dangling(child: DataFrame, col: str, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``child`` into rows whose reference exists (or is null) and dangling rows."""
-    parents = parent.select(F.col(key).alias("_parent_key")).distinct().withColumn("_found", F.lit(True))
-    tagged = child.join(parents, F.col(col) == F.col("_parent_key"), "left")
-    ok = F.col(col).isNull() | F.col("_found").isNotNull()
-    kept = tagged.where(ok).drop("_parent_key", "_found")
-    rejected = tagged.where(~ok).drop("_parent_key", "_found").withColumn(
+    """Split ``child`` into rows whose reference exists (or is null) and dangling rows.
+
+    The dangling values are found first from the child's distinct references
+    (collapsed per task before the shuffle, so a value carried by a third of
+    all rows is one row by then) and an anti join to the parents.  The child
+    is then matched against that usually tiny set, broadcast after a size
+    check, so the large child side is never shuffled on a skewed key.
+    """
+    refs = child.select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    parents = parent.select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
+    missing = broadcast_if_small(refs.join(parents, "_ref", "left_anti"))
+    kept = child.join(missing, child[col] == missing["_ref"], "left_anti")
+    rejected = child.join(missing, child[col] == missing["_ref"], "left_semi").withColumn(
         FAILED_RULE, F.lit(f"{col} has no parent")
     )
     return kept, rejected

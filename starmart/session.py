@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Rows a dimension may have and still be broadcast to every task (a few tens
+# of megabytes for the narrow key sets and daily series broadcast here).
+BROADCAST_ROW_LIMIT = 500_000
 
 
 # Session settings every plan of this package relies on.
