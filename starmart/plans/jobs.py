@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.contracts import collapse_and_check_key, conform, drop_dangling
-from starmart.operators.keys import max_key
+from starmart.operators.keys import add_surrogate_key, max_key
 from starmart.operators.rules import FAILED_RULE
 from starmart.plans import checks, mart, ods, staging
 from starmart.plans import sql_text as q
@@ -27,7 +27,9 @@ from starmart.schemas import (
     DM_REVIEW,
     HOURS,
     ODS_TABLES,
+    PRECIPITATION_RAW,
     REVIEW,
+    TEMPERATURE_RAW,
     TIP,
     USER,
     WEATHER_PRECIPITATION,
@@ -35,7 +37,7 @@ from starmart.schemas import (
 )
 from starmart.session import materialize, scratch_path
 from starmart.sources.feeds import read_feed
-from starmart.sources.files import read_csv
+from starmart.sources.files import read_csv, write_csv
 from starmart.sources.store import ParquetStore, as_quarantine_records
 
 STATS_SCHEMA = ("table_name string, input_rows bigint, loaded_rows bigint, "
@@ -137,8 +139,7 @@ class _Loader:
 
 
 def _numbered(rows: DataFrame, spec, order, start: int, bounded: bool = False):
-    from starmart.operators.keys import add_surrogate_key
-
+    """Conform rows to the spec, then give them dense serial ids from ``start``."""
     kept, rejected = conform(rows, spec)
     return add_surrogate_key(kept, order, start=start, bounded=bounded), [rejected]
 
@@ -291,8 +292,6 @@ def run_mart(
 
 def staged_inputs(spark: SparkSession, staging_root: str, weather_root: str) -> dict[str, DataFrame]:
     """Staged folders plus the two weather feeds (external CSV inputs with a header)."""
-    from starmart.schemas import PRECIPITATION_RAW, TEMPERATURE_RAW
-
     out = {name: staging.read_staged(spark, staging_root, name) for name in staging.STAGED_FROM}
     out["temperature"] = read_csv(spark, f"{weather_root.rstrip('/')}/temperature", TEMPERATURE_RAW)
     out["precipitation"] = read_csv(spark, f"{weather_root.rstrip('/')}/precipitation", PRECIPITATION_RAW)
@@ -313,8 +312,6 @@ def run_warehouse(
     Every step replaces or re-finishes its own output, so a second run with the
     same inputs gives the same store and fact rows.
     """
-    from starmart.sources.files import write_csv
-
     staging.run_staging(spark, feeds, staging_root)
     weather_root = f"{staging_root.rstrip('/')}/weather"
     write_csv(feeds["temperature"], f"{weather_root}/temperature")

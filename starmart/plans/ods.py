@@ -28,8 +28,6 @@ from starmart.schemas import (
     CHECKIN,
     COMPLIMENT_FIELDS,
     HOURS,
-    REVIEW,
-    TIP,
     USER,
     WEATHER_PRECIPITATION,
     WEATHER_TEMPERATURE,
