@@ -382,6 +382,26 @@ def busiest_review_days(reviews: DataFrame, top: int = 20) -> DataFrame:
     )
 
 
+def review_edits(reviews: DataFrame) -> DataFrame:
+    """Reviews re-sent with a later date (edits): how the rating moved from first to latest version.
+
+    Input: clean review rows, versions included.  One row per id with at
+    least two distinct dates: versions (distinct dates), first and latest
+    date, and the stars at each (the highest non-null stars among rows sharing
+    that date).  Aggregated per (id, date) first, so copies collapse per task.
+    """
+    per_date = reviews.where(F.col("id").isNotNull()).groupBy("id", "date").agg(
+        F.max("stars").alias("_stars"))
+    per_id = per_date.groupBy("id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.min_by("_stars", "date").alias("first_stars"),
+        F.max_by("_stars", "date").alias("last_stars"),
+    )
+    return per_id.where(F.col("versions") >= 2)
+
+
 # ---------------------------------------------------------------- from a feed root
 
 
@@ -474,6 +494,10 @@ def repeat_reviewers_query(spark: SparkSession, root: str) -> DataFrame:
     return repeat_reviewers(_reviews(spark, root))
 
 
+def review_edits_query(spark: SparkSession, root: str) -> DataFrame:
+    return review_edits(ods.ods_review(read_feed(spark, root, "review")))
+
+
 def busiest_review_days_query(spark: SparkSession, root: str) -> DataFrame:
     return busiest_review_days(_reviews(spark, root))
 
@@ -715,3 +739,14 @@ k AS (SELECT *, CAST(rank() OVER (ORDER BY reviews DESC) AS INTEGER) AS rank FRO
 SELECT date_string, CAST(reviews AS BIGINT) AS reviews, rank, top_n / reviews AS top_business_share
 FROM k WHERE rank <= 20
 """
+
+REVIEW_EDITS_SQL = f"""
+WITH r AS ({ods.ODS_REVIEW_SQL}),
+d AS (SELECT id, date, max(stars) AS s FROM r WHERE id IS NOT NULL GROUP BY id, date),
+k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY date) AS a,
+                row_number() OVER (PARTITION BY id ORDER BY date DESC) AS z,
+                count(*) OVER (PARTITION BY id) AS n FROM d)
+SELECT id, max(n) AS versions, min(date) AS first_date, max(date) AS last_date,
+       max(CASE WHEN a = 1 THEN s END) AS first_stars, max(CASE WHEN z = 1 THEN s END) AS last_stars
+FROM k WHERE n >= 2 GROUP BY id
+"""
