@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import (
-    day_key,
     decimal_overflow,
     lenient_decimal,
     lenient_int,
@@ -188,16 +187,20 @@ def review_rules() -> list[Rule]:
 
 
 def cast_reviews(clean: DataFrame) -> DataFrame:
-    """Typed review columns from rows that passed the rules."""
-    ts = parse_timestamp("date")
+    """Typed review columns from rows that passed the rules.
+
+    The rules guarantee an exact ``yyyy-MM-dd HH:mm:ss`` text on a real day, so
+    the day key is cut straight from the text.
+    """
+    date = F.col("date")
     return clean.select(
         F.col("review_id").alias("id"), "business_id", "user_id",
-        ts.alias("date"),
+        parse_timestamp("date").alias("date"),
         lenient_int("cool").alias("cool"),
         lenient_int("funny").alias("funny"),
         lenient_decimal("stars", 3, 2).alias("stars"),
         lenient_int("useful").alias("useful"),
-        day_key(ts).alias("date_string"),
+        F.concat(F.substring(date, 1, 4), F.substring(date, 6, 2), F.substring(date, 9, 2)).alias("date_string"),
         "text",
     )
 
