@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,8 +80,9 @@ def append_jdbc(df: DataFrame, conn: Connection, spec: TableSpec, table: str | N
         raise ValueError(f"rows do not fit the declared types of {target}")
     if spec.primary_key:
         try:
+            # Loading resolves the table's schema, which fails while the table is absent.
             existing = read_jdbc(spark, conn, f"(SELECT {spec.primary_key} FROM {target}) keys")
-        except Exception:
+        except (AnalysisException, Py4JJavaError):
             existing = None
         if existing is not None:
             clash = kept.join(existing, spec.primary_key, "left_semi").limit(1).count()

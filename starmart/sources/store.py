@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.rules import FAILED_RULE
 from starmart.schemas import TableSpec
-from starmart.session import prepare
+from starmart.session import path_exists, prepare
 
 LOAD_COL = "load_id"
 QUARANTINE = "_quarantine"
@@ -57,10 +57,7 @@ class ParquetStore:
         return f"{self.root}/{MARKERS}/{table}"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, path)
 
     # ------------------------------------------------------------ tables
 
