@@ -281,8 +281,12 @@ def run_mart(
     dangling = checks.mart_reference_violations(fact, parents).limit(1).collect()
     if dangling:
         raise ValueError(f"fact rows reference missing parents: {dangling}")
-    if mode == "append" and store.loaded(DM_REVIEW.name, load_id):
-        raise ValueError(f"fact rows of load {load_id} are already stored")
+    if mode == "append":
+        # Reviews whose facts another load already wrote are refused, so no
+        # row is added twice; rerunning this load id replaces its own rows.
+        stored = materialize(store.read(DM_REVIEW, exclude_load=load_id).select("review_id")
+                             .where(F.col("review_id").isNotNull()).distinct())
+        fact = fact.join(stored, "review_id", "left_anti").select(*DM_REVIEW.columns)
     store.write(fact, DM_REVIEW, load_id, mode)
     rows = store.load_rows(DM_REVIEW.name, load_id)
     store.mark_loaded(DM_REVIEW.name, load_id, {
