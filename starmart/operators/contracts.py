@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from starmart.operators.rules import FAILED_RULE
 from starmart.schemas import TableSpec
-from starmart.session import broadcast_if_small
+from starmart.session import broadcast_if_small, materialize
 
 
 def _typed(df: DataFrame, spec: TableSpec):
@@ -125,11 +125,13 @@ def drop_dangling(child: DataFrame, col: str, parent: DataFrame, key: str) -> tu
     (collapsed per task before the shuffle, so a value carried by a third of
     all rows is one row by then) and an anti join to the parents.  The child
     is then matched against that usually tiny set, broadcast after a size
-    check, so the large child side is never shuffled on a skewed key.
+    check, so the large child side is never shuffled on a skewed key.  The
+    dangling set is checkpointed once, so the child's references are scanned
+    once for the size check and both joins.
     """
     refs = child.select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     parents = parent.select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    missing = broadcast_if_small(refs.join(parents, "_ref", "left_anti"))
+    missing = broadcast_if_small(materialize(refs.join(parents, "_ref", "left_anti")))
     kept = child.join(missing, child[col] == missing["_ref"], "left_anti")
     rejected = child.join(missing, child[col] == missing["_ref"], "left_semi").withColumn(
         FAILED_RULE, F.lit(f"{col} has no parent")
