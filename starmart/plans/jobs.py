@@ -271,7 +271,6 @@ def run_mart(
     fact = mart.review_mart(review, temp, precip, day_from)
 
     repeated = checks.repeated_days({"temperature": temp, "precipitation": precip})
-    store.spark.sparkContext.setJobDescription("repeated weather days")
     repeated.write.mode("overwrite").parquet(f"{store.root}/_reports/repeated_weather_days")
 
     parents = {

@@ -66,7 +66,7 @@ def test_json_feeds_stage_unchanged(spark):
 
 
 def test_typing_operators(spark):
-    from starmart.operators.typing import add_day_key, add_length, cast_doubles, cast_integers, parse_timestamps
+    from starmart.operators.casting import add_day_key, add_length, cast_doubles, cast_integers, parse_timestamps
 
     df = spark.createDataFrame([("2020-02-29 23:59:59", "3.7", "4.5", "abc"),
                                 ("2020-02-30 00:00:00", "x", "five", None)], "d string, n string, s string, t string")
