@@ -74,3 +74,29 @@ def test_typing_operators(spark):
     out = parse_timestamps(out, ["d"])
     rows = [tuple(r) for r in out.select("n", "s", "day", "len").collect()]
     assert rows == [(3, 4.5, "20200229", 3), (None, None, None, None)]
+
+
+def test_json_to_csv_keeps_the_feed(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from starmart.plans.staging import json_to_csv
+    from starmart.schemas import TIP_RAW
+    from starmart.sources.feeds import read_feed
+
+    tips = read_feed(spark, data_dir("sf0.001"), "tip")
+    base = tempfile.mkdtemp(prefix="e1-")
+    tips.select(F.to_json(F.struct(*tips.columns), {"ignoreNullFields": "false"})).write.text(
+        os.path.join(base, "json"))
+    json_to_csv(spark, os.path.join(base, "json"), os.path.join(base, "csv"), TIP_RAW)
+    back = read_csv(spark, os.path.join(base, "csv"), TIP_RAW)
+    assert back.exceptAll(tips).count() == 0 and tips.exceptAll(back).count() == 0
+
+
+def test_command_line_staging(spark):
+    from conftest import data_dir
+    from starmart.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "staging")
+    assert main(["staging", "--feeds", data_dir("sf0.001"), "--staging", out]) == 0
+    assert sorted(os.listdir(out)) == ["attributes", "business", "checkin", "hours", "review", "tip", "user"]
