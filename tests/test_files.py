@@ -100,3 +100,14 @@ def test_command_line_staging(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "staging")
     assert main(["staging", "--feeds", data_dir("sf0.001"), "--staging", out]) == 0
     assert sorted(os.listdir(out)) == ["attributes", "business", "checkin", "hours", "review", "tip", "user"]
+
+
+def test_business_json_staging_round_trip(spark):
+    from conftest import data_dir
+    from starmart.plans.staging import parse_business_json, stage_business_json_query
+    from starmart.sources.feeds import read_feed
+
+    root = data_dir("sf0.01")
+    raw = read_feed(spark, root, "business")
+    back = parse_business_json(stage_business_json_query(spark, root)).select(*raw.columns)
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
