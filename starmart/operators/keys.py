@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.session import materialize, range_partitions
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -44,8 +44,7 @@ def add_surrogate_key(
     if bounded:
         rank = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
         return df.select(rank.cast("int").alias(id_col), *cols)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

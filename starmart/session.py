@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,28 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Bytes a range-partitioned (not adaptively coalesced) shuffle partition should hold.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 100_000
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count for an explicit range shuffle of ``df``.
+
+    Explicit counts are not adjusted by adaptive execution, so the count comes
+    from the optimizer's size estimate of the plan (file sizes for scans, an
+    upper bound after filters), with the session's shuffle partitions as the
+    floor.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except (AttributeError, ValueError, Py4JError):
+        # No JVM plan to ask (for example a Spark Connect session).
+        return floor
+    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // target_bytes)))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, registering it with the context.
 
