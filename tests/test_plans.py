@@ -46,3 +46,15 @@ def test_staged_partitions_keep_their_order(spark):
     for part in out.rdd.glom().collect():
         ks = [r.k for r in part]
         assert ks == sorted(ks)
+
+
+def test_reference_check_does_not_shuffle_the_child(spark):
+    from starmart.operators.contracts import drop_dangling
+
+    child = spark.range(5000).selectExpr("cast(id % 3 as string) as business_id", "id")
+    parent = spark.createDataFrame([("0",), ("1",)], "id string")
+    kept, rejected = drop_dangling(child, "business_id", parent, "id")
+    plan = _plan(kept)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    assert kept.count() + rejected.count() == 5000
+    assert {r.business_id for r in rejected.select("business_id").distinct().collect()} == {"2"}
