@@ -173,7 +173,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
                 at = to
 
-    places = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    # Index rows are small, but what they point to is not: tasks are dealt by the bytes to read.
+    total = index.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, total // ARCHIVE_BYTES)
+    places = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return places.sortWithinPartitions("archive", "offset").mapInArrow(read, _RECORD)
 
 
