@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import LOWER, data, slices
+from starmart.session import broadcast_if_small, materialize
 
 GRAM_LENGTHS = (2, 3)
 GRAM_BITS = 13
@@ -32,7 +33,7 @@ WINDOW_BYTES = 1024
 
 # The sample behind the model: documents for each language, windows and landmarks in all.
 SAMPLE_DOCUMENTS = 600
-SAMPLE_WINDOWS = 6000
+SAMPLE_WINDOWS = 4000
 LANDMARKS = 500
 RIDGE = 1e-3
 
@@ -78,9 +79,9 @@ def fit(present: np.ndarray, language: np.ndarray, names: list[str]) -> np.ndarr
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and weights from ``labelled(doc_id, text, lang)``, of which a bounded sample is read whole."""
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").count().withColumnRenamed("lang", "name")
+    sizes = materialize(known.groupBy("lang").count().withColumnRenamed("lang", "name"))
     chance = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1_000_000)) / 1_000_000.0
-    sample = known.join(sizes, F.col("lang") == F.col("name")).where(chance < SAMPLE_DOCUMENTS / F.col("count"))
+    sample = known.join(broadcast_if_small(sizes), F.col("lang") == F.col("name")).where(chance < SAMPLE_DOCUMENTS / F.col("count"))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, column in slices(batches):
