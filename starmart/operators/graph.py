@@ -10,6 +10,8 @@ aggregation, so a user with thousands of friends never gathers in one task.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +29,22 @@ def undirected_edges(pairs: DataFrame, nodes: DataFrame, src: str = "src", dst:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def partitioned_by_source(edges: DataFrame) -> DataFrame:
+    """``edges`` dealt by ``src`` and stored once, so that no round of a loop shuffles them again."""
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(edges.repartition(parts, "src"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """id, component (the smallest id in the node's component), by min-label propagation.
 
     Each round a node takes the smallest label among itself and its
     neighbours, then jumps to its label's label (pointer jumping), which
     shortens long chains quickly.  Stops when no label changes.
     """
+    edges = partitioned_by_source(edges)
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels, edges["src"] == labels["id"]).select(
             F.col("dst").alias("id"), "label")
         step = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
@@ -48,21 +57,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iterations: int = 200) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """id, score: the PageRank vector (scores sum to 1), dangling mass spread evenly.
 
     r(v) = (1-d)/N + d * (sum over in-neighbours u of r(u)/deg(u) + sum of r(w)/N over
     nodes w without edges).  Iterates until the L1 change is below ``tol``.
     """
     n = nodes.count()
+    edges = partitioned_by_source(edges)
     deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
     ranks = materialize(nodes.select("id").join(deg, "id", "left").fillna(0, subset=["deg"])
                         .withColumn("score", F.lit(1.0 / n)))
-    for _ in range(max_iterations):
+    while True:
         dangling = ranks.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
         contrib = edges.join(ranks, edges["src"] == ranks["id"]).groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("score") / F.col("deg")).alias("_in"))
@@ -74,8 +82,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0
         ranks = new
         if diff < tol:
-            break
-    return ranks.select("id", "score")
+            return ranks.select("id", "score")
 
 
 def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -108,16 +115,16 @@ def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.col("degree").cast("bigint"), F.col("triangles").cast("bigint")))
 
 
-def hop_distances(source: DataFrame, edges: DataFrame, max_hops: int = 100000) -> DataFrame:
+def hop_distances(source: DataFrame, edges: DataFrame) -> DataFrame:
     """id, hops: breadth-first distances from the source node(s) to every reachable node."""
+    edges = partitioned_by_source(edges)
     seen = materialize(source.select("id", F.lit(0).alias("hops")))
     frontier = seen.select("id")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         nxt = (frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id"))
                .distinct().join(seen, "id", "left_anti"))
         nxt = materialize(nxt)
-        if nxt.limit(1).count() == 0:
-            break
+        if nxt.isEmpty():
+            return seen
         seen = materialize(seen.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt
-    return seen

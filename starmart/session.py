@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -10,9 +9,8 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every task (a few tens
-# of megabytes for the narrow key sets and daily series broadcast here).
-BROADCAST_ROW_LIMIT = 500_000
+# Bytes that the values of a dimension may take and still be broadcast to every task.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 # Session settings every plan of this package relies on.
@@ -39,24 +37,25 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 # Bytes a range-partitioned (not adaptively coalesced) shuffle partition should hold.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 100_000
+# Spark's stand-in for a source whose size it does not know is near 2**63.
+UNKNOWN_BYTES = 1 << 60
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partition count for an explicit range shuffle of ``df``.
 
     Explicit counts are not adjusted by adaptive execution, so the count comes
-    from the optimizer's size estimate of the plan (file sizes for scans, an
-    upper bound after filters), with the session's shuffle partitions as the
-    floor.
+    from the sizes of the sources that ``df`` reads, with the session's shuffle
+    partitions as the floor.
     """
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
     except (AttributeError, ValueError, Py4JError):
         # No JVM plan to ask (for example a Spark Connect session).
         return floor
-    return max(floor, min(MAX_RANGE_PARTITIONS, -(-size // target_bytes)))
+    return max(floor, -(-sum(s for s in sizes if s < UNKNOWN_BYTES) // target_bytes))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -94,14 +93,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``limit`` rows.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if its values take at most ``limit`` bytes.
 
-    The count runs one small job over the dimension; when the side is too large
-    it is returned unmarked and the join falls back to a shuffle join.
+    They are summed in one small job over the dimension; when the side is too
+    large it is returned unmarked and the join falls back to a shuffle join.
     """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    row = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        if field.dataType.typeName() in ("string", "binary"):
+            row = row + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+    size = df.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -109,12 +112,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
