@@ -40,9 +40,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each round a node takes the smallest label among itself and its
     neighbours, then jumps to its label's label (pointer jumping), which
-    shortens long chains quickly.  Stops when no label changes.
+    shortens long chains quickly.  Stops when no label changes.  Each round
+    deals the edges anew: a node may have most of them, and only a join's own
+    shuffle can be split where it is skewed.
     """
-    edges = partitioned_by_source(edges)
     labels = materialize(nodes.select("id", F.col("id").alias("label")))
     while True:
         offered = edges.join(labels, edges["src"] == labels["id"]).select(
