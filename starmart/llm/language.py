@@ -94,7 +94,7 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         F.xxhash64("grams"), "lang").limit(SAMPLE_WINDOWS).collect()
     names = sorted({row.lang for row in found})
     present = np.unpackbits(np.frombuffer(b"".join(bytes(row.grams) for row in found), np.uint8))
-    present = present.reshape(len(found), -1).astype(np.float32)
+    present = present.reshape(len(found), 1 << GRAM_BITS).astype(np.float32)
     weights = fit(present, np.array([row.lang for row in found]), names) if found else np.zeros((1 << GRAM_BITS, 0))
     return names, weights
 

@@ -13,7 +13,7 @@ documents.
 
 Null and empty texts carry no evidence and get the lowest score.  Repeated
 rows get a row each.  Labels that contradict each other are not learned from.
-Without labels every score is 0.
+Without labels every score is next to 0.
 """
 
 from __future__ import annotations
