@@ -92,5 +92,5 @@ def decimal_overflow(c: str | Column, precision: int, scale: int) -> Column:
 
 def split_list(c: str | Column, sep: str = ",") -> Column:
     """Split a separated list into trimmed, non-empty items (null list gives an empty array)."""
-    items = F.transform(F.split(F.coalesce(col_of(c), F.lit("")), sep), lambda x: F.trim(x))
+    items = F.transform(F.split(F.coalesce(col_of(c), F.lit("")), sep), strip_space)
     return F.filter(items, lambda x: x != "")

@@ -29,6 +29,16 @@ def latest_reviews(ods_review: DataFrame) -> DataFrame:
     return latest_versions(ods_review, "id", "date")
 
 
+def latest_review_facts(ods_review: DataFrame) -> DataFrame:
+    """``latest_reviews`` with ``text_length`` in place of ``text``.
+
+    Versions are told apart by a fingerprint of the text, so the text itself
+    never leaves the scan.
+    """
+    short = ods_review.withColumn("text_length", F.length("text")).withColumn("text", F.sha2("text", 256))
+    return latest_reviews(short).drop("text")
+
+
 def _stars_double() -> F.Column:
     return F.col("stars").cast("double")
 
@@ -338,8 +348,7 @@ def friend_degree(users: DataFrame) -> DataFrame:
 
 def review_length_by_stars(reviews: DataFrame) -> DataFrame:
     """Per star rating (null included): reviews, reviews with text, mean and longest length."""
-    has_text = F.col("text").isNotNull() & (F.col("text") != "")
-    n = F.when(has_text, F.length("text"))
+    n = F.when(F.col("text_length") > 0, F.col("text_length"))
     return reviews.groupBy("stars").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(n).alias("with_text"),
@@ -406,7 +415,7 @@ def review_edits(reviews: DataFrame) -> DataFrame:
 
 
 def _reviews(spark: SparkSession, root: str) -> DataFrame:
-    return latest_reviews(ods.ods_review(read_feed(spark, root, "review")))
+    return latest_review_facts(ods.ods_review(read_feed(spark, root, "review")))
 
 
 def _tips(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.sketches import frequent_items
 from starmart.plans import ods
-from starmart.plans.activity import latest_reviews
+from starmart.plans.activity import latest_review_facts, latest_reviews
 from starmart.session import materialize
 from starmart.sources.feeds import read_feed
 
@@ -55,16 +55,15 @@ def approx_heavy_businesses(reviews: DataFrame, share: float = HEAVY_SHARE,
 
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per non-null star rating: reviews with text and approximate 50/90/99th length percentiles."""
-    n = F.length("text")
-    q = F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy)
-    return (reviews.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
+    q = F.percentile_approx("text_length", [0.5, 0.9, 0.99], accuracy)
+    return (reviews.where(F.col("stars").isNotNull() & F.col("text_length").isNotNull())
             .groupBy("stars").agg(F.count(F.lit(1)).alias("reviews"), q.alias("_q"))
             .select("stars", "reviews", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
 
 
 def shingle_sets(reviews: DataFrame, width: int = 5) -> DataFrame:
-    """id, sh: distinct runs of ``width`` lower-cased words of each text (texts with fewer are left out).
+    """id, sh: hashes of the distinct runs of ``width`` lower-cased words (texts with fewer are left out).
 
     Tokenising and n-gram building run as compiled ML feature transformers.
     """
@@ -72,40 +71,47 @@ def shingle_sets(reviews: DataFrame, width: int = 5) -> DataFrame:
                             toLowercase=True, minTokenLength=1)
     grams = NGram(n=width, inputCol="_words", outputCol="_grams")
     docs = grams.transform(tokens.transform(reviews.where(F.col("text").isNotNull()).select("id", "text")))
-    return docs.where(F.size("_words") >= width).select("id", F.array_distinct("_grams").alias("sh"))
+    return docs.where(F.size("_words") >= width).select(
+        "id", F.array_sort(F.array_distinct(F.transform("_grams", lambda g: F.xxhash64(g)))).alias("sh"))
 
 
 def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, width: int = 5,
                          bands: int = 10, rows: int = 5) -> DataFrame:
     """id_a, id_b, similarity: review pairs whose 5-word shingle sets have Jaccard >= threshold.
 
-    MinHash signatures of ``bands * rows`` hashes are cut into bands; reviews
-    sharing a whole band are candidates (for similarity 0.8 a pair is a
-    candidate with probability 1 - (1 - 0.8^5)^10 = 0.98).  Every candidate is
-    then checked with its exact Jaccard similarity, so each reported pair is
-    exact.  Only similar reviews share a band bucket, so bucket sizes follow
-    the output, not the input.  Signatures come from exploding shingle hashes
-    and taking per-review minima in one code-generated aggregation.
+    Reviews with the same shingles form a group, and only one of each group
+    is compared: its MinHash signature of ``bands * rows`` hashes is cut into
+    bands, and groups that share a whole band are candidates (for similarity
+    0.8 with probability 1 - (1 - 0.8^5)^10 = 0.98).  Every candidate is then
+    checked with its exact Jaccard similarity.  Pairs of reviews are written
+    out last, from groups that are alike; their number follows the output.
     """
-    docs = materialize(shingle_sets(reviews, width))
-    hashed = docs.select("id", F.explode("sh").alias("_s")).select("id", F.xxhash64("_s").alias("_h"))
+    docs = materialize(shingle_sets(reviews, width).withColumn("text_id", F.sha2(F.col("sh").cast("string"), 256)))
+    texts = materialize(docs.groupBy("text_id").agg(F.first("sh").alias("sh")))
+    hashed = texts.select("text_id", F.explode("sh").alias("_h"))
     n = bands * rows
-    sig = hashed.groupBy("id").agg(*[F.min(F.xxhash64(F.lit(i), "_h")).alias(f"_m{i}") for i in range(n)])
+    sig = hashed.groupBy("text_id").agg(*[F.min(F.xxhash64(F.lit(i), "_h")).alias(f"_m{i}") for i in range(n)])
     band_keys = F.array(*[
         F.xxhash64(F.lit(b), *[F.col(f"_m{b * rows + j}") for j in range(rows)]) for b in range(bands)
     ])
-    keyed = sig.select("id", F.posexplode(band_keys).alias("band", "key"))
-    a = keyed.select(F.col("id").alias("id_a"), "band", "key")
-    b = keyed.select(F.col("id").alias("id_b"), "band", "key")
-    candidates = a.join(b, ["band", "key"]).where(F.col("id_a") < F.col("id_b")).select(
-        "id_a", "id_b").distinct()
-    sa = docs.select(F.col("id").alias("id_a"), F.col("sh").alias("sa"))
-    sb = docs.select(F.col("id").alias("id_b"), F.col("sh").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    return (candidates.join(sa, "id_a").join(sb, "id_b")
-            .select("id_a", "id_b", (inter / union).alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+    keyed = materialize(sig.select("text_id", F.posexplode(band_keys).alias("band", "key")))
+    a = keyed.select(F.col("text_id").alias("text_a"), "band", "key")
+    b = keyed.select(F.col("text_id").alias("text_b"), "band", "key")
+    candidates = a.join(b, ["band", "key"]).where(F.col("text_a") < F.col("text_b")).select(
+        "text_a", "text_b").distinct()
+    sa = texts.select(F.col("text_id").alias("text_a"), F.col("sh").alias("sa"))
+    sb = texts.select(F.col("text_id").alias("text_b"), F.col("sh").alias("sb"))
+    common = F.size(F.array_intersect("sa", "sb"))
+    alike = (candidates.join(sa, "text_a").join(sb, "text_b")
+             .select("text_a", "text_b", (common / (F.size("sa") + F.size("sb") - common)).alias("similarity"))
+             .where(F.col("similarity") >= threshold))
+    same = texts.select(F.col("text_id").alias("text_a"), F.col("text_id").alias("text_b"), F.lit(1.0).alias("similarity"))
+    both = alike.unionByName(same)
+    left = docs.select(F.col("text_id").alias("text_a"), F.col("id").alias("x"))
+    right = docs.select(F.col("text_id").alias("text_b"), F.col("id").alias("y"))
+    return (both.join(left, "text_a").join(right, "text_b")
+            .where((F.col("text_a") != F.col("text_b")) | (F.col("x") < F.col("y")))
+            .select(F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"))
 
 
 def sample_by_stars(reviews: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -135,7 +141,7 @@ def approx_heavy_businesses_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_review_length_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
-    return approx_review_length_quantiles(latest_reviews(_ods_reviews(spark, root)))
+    return approx_review_length_quantiles(latest_review_facts(_ods_reviews(spark, root)))
 
 
 def near_duplicate_reviews_query(spark: SparkSession, root: str) -> DataFrame:

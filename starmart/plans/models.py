@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
-    CountVectorizer,
     HashingTF,
     IDF,
     RegexTokenizer,
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import split_list
 from starmart.plans import ods
-from starmart.plans.activity import daily_review_weather, distinct_businesses, latest_reviews
+from starmart.plans.activity import daily_review_weather, distinct_businesses, latest_review_facts, latest_reviews
 from starmart.schemas import COMPLIMENT_FIELDS
 from starmart.session import scratch_path
 from starmart.sources.feeds import read_feed
@@ -110,8 +109,6 @@ def is_held_out_business(col: str = "business_id") -> F.Column:
 
 
 # Closure features: the declared rating and the mean rating of the reviews.
-# Wider sets (activity recency, volume, hashed categories) scored lower on
-# held-out businesses at every scale tried: they overfit the few businesses.
 OPEN_FEATURES = ["declared_stars", "avg_review_stars"]
 
 
@@ -185,42 +182,46 @@ def user_segments(users: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     return model.transform(logged).select("user_id", F.col("segment").cast("int"))
 
 
-def review_topics(reviews: DataFrame, k: int = 8, vocab_size: int = 5000, seed: int = 11) -> DataFrame:
-    """id, topic, topic_weight: each review's main LDA topic over its words."""
+def review_topics(reviews: DataFrame, k: int = 8, features: int = 1 << 14, seed: int = 11) -> DataFrame:
+    """id, topic, topic_weight: each review's main LDA topic over its hashed words; null for one without words."""
     docs = reviews.select("id", F.coalesce("text", F.lit("")).alias("text"))
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_w", pattern=r"[^\p{L}]+", toLowercase=True,
                        minTokenLength=3),
         StopWordsRemover(inputCol="_w", outputCol="_words"),
-        CountVectorizer(inputCol="_words", outputCol="_counts", vocabSize=vocab_size, minDF=3.0),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features),
         LDA(featuresCol="_counts", k=k, maxIter=20, optimizer="online", seed=seed,
             topicDistributionCol="_topics"),
     ]).fit(docs)
-    scored = model.transform(docs).select("id", vector_to_array("_topics").alias("_t"))
+    scored = model.transform(docs).select("id", F.when(F.size("_words") > 0, vector_to_array("_topics")).alias("_t"))
     best = F.array_max("_t")
     return scored.select("id", (F.array_position("_t", best) - 1).cast("int").alias("topic"),
                          best.alias("topic_weight"))
 
 
-def useful_votes_regression(reviews: DataFrame, users: DataFrame) -> DataFrame:
+def useful_votes_regression(reviews: DataFrame) -> DataFrame:
     """id, useful, predicted_useful for hold-out-year reviews from text, rating and author history.
 
-    The target is log1p(useful); the prediction is turned back into votes.
+    The history of an author counts their reviews before the hold-out date, and
+    for a review among those leaves its own votes out.  The target is
+    log1p(useful); the prediction is turned back into votes.
     """
-    authors = users.groupBy("user_id").agg(
-        F.log1p(F.max("review_count").cast("double")).alias("a_reviews"),
-        F.log1p(F.max("fans").cast("double")).alias("a_fans"),
-        F.log1p(F.max("useful").cast("double")).alias("a_useful"),
-        F.max("average_stars").alias("a_stars"))
+    earlier = F.col("date") < F.lit(HOLDOUT_START).cast("timestamp_ntz")
+    authors = reviews.where(earlier).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_reviews"), F.sum("useful").alias("_useful"),
+        F.avg(F.col("stars").cast("double")).alias("a_stars"))
+    own = earlier.cast("int")
     data = reviews.where(F.col("useful").isNotNull() & (F.col("useful") >= 0)).join(
         authors, "user_id", "left").select(
         "id", "date", "useful", F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.col("stars").cast("double"), F.lit(3.0)).alias("r_stars"),
         F.log1p(F.length(F.coalesce("text", F.lit(""))).cast("double")).alias("r_len"),
-        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ["a_reviews", "a_fans", "a_useful"]],
+        F.log1p(F.coalesce(F.col("_reviews") - own, F.lit(0)).cast("double")).alias("a_reviews"),
+        F.log1p(F.greatest(F.coalesce((F.col("_useful") - own * F.col("useful")) / F.greatest(
+            F.col("_reviews") - own, F.lit(1)), F.lit(0.0)), F.lit(0.0))).alias("a_useful"),
         F.coalesce("a_stars", F.lit(3.0)).alias("a_stars"),
         F.log1p(F.col("useful").cast("double")).alias("_label"))
-    numeric = ["r_stars", "r_len", "a_reviews", "a_fans", "a_useful", "a_stars"]
+    numeric = ["r_stars", "r_len", "a_reviews", "a_useful", "a_stars"]
     stages = [*_text_stages(features=1 << 16),
               VectorAssembler(inputCols=numeric, outputCol="_num"),
               StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True),
@@ -240,18 +241,22 @@ def _reviews(spark: SparkSession, root: str) -> DataFrame:
     return latest_reviews(ods.ods_review(read_feed(spark, root, "review")))
 
 
+def _review_facts(spark: SparkSession, root: str) -> DataFrame:
+    return latest_review_facts(ods.ods_review(read_feed(spark, root, "review")))
+
+
 def star_rating_from_text_query(spark: SparkSession, root: str) -> DataFrame:
     return star_rating_from_text(_reviews(spark, root), scratch_path(spark, "rating-model"))
 
 
 def business_open_classifier_query(spark: SparkSession, root: str) -> DataFrame:
-    return business_open_classifier(read_feed(spark, root, "business"), _reviews(spark, root))
+    return business_open_classifier(read_feed(spark, root, "business"), _review_facts(spark, root))
 
 
 def weather_effect_regression_query(spark: SparkSession, root: str) -> DataFrame:
     temp = ods.ods_temperature(read_feed(spark, root, "temperature"))
     precip = ods.ods_precipitation(read_feed(spark, root, "precipitation"))
-    return weather_effect_regression(daily_review_weather(_reviews(spark, root), temp, precip))
+    return weather_effect_regression(daily_review_weather(_review_facts(spark, root), temp, precip))
 
 
 def user_segments_query(spark: SparkSession, root: str) -> DataFrame:
@@ -263,4 +268,4 @@ def review_topics_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def useful_votes_regression_query(spark: SparkSession, root: str) -> DataFrame:
-    return useful_votes_regression(_reviews(spark, root), read_feed(spark, root, "users"))
+    return useful_votes_regression(_reviews(spark, root))

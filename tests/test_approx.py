@@ -44,7 +44,7 @@ def test_heavy_businesses_bounds(reviews):
 
 
 def test_length_quantiles_rank_bound(reviews):
-    latest = activity.latest_reviews(reviews)
+    latest = activity.latest_reviews(reviews).withColumn("text_length", F.length("text"))
     rows = approx.approx_review_length_quantiles(latest).collect()
     for r in rows:
         lengths = sorted(len(t) for (t,) in latest.where(F.col("stars") == r.stars)
@@ -85,8 +85,7 @@ def test_near_duplicates_against_all_pairs(reviews):
             index.setdefault(sh, []).append(k)
     pairs = set()
     for ids in index.values():
-        if len(ids) < 200:
-            pairs.update(combinations(sorted(ids), 2))
+        pairs.update(combinations(sorted(ids), 2))
     want = {}
     for a, b in pairs:
         sim = len(docs[a] & docs[b]) / len(docs[a] | docs[b])
@@ -96,3 +95,12 @@ def test_near_duplicates_against_all_pairs(reviews):
     for key, sim in got.items():
         assert key in want and abs(sim - want[key]) < 1e-12
     assert len(got) >= 0.9 * len(want)
+
+
+def test_copies_of_one_text_give_every_pair(spark):
+    # Made-up reviews: many copies of one text and a near copy of it.
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(f"r{k:03d}", text) for k in range(300)] + [("s", text + " more"), ("t", "too short"), ("u", None)]
+    got = approx.near_duplicate_pairs(spark.createDataFrame(rows, "id string, text string")).collect()
+    assert len(got) == len({(r.id_a, r.id_b) for r in got}) == 301 * 300 // 2
+    assert all(r.id_a < r.id_b and r.similarity >= 0.8 for r in got)
