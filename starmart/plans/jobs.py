@@ -128,19 +128,21 @@ class _Loader:
     # ------------------------------------------------------------ serial-keyed tables
 
     def serial_table(self, spec, input_df: DataFrame, build, parents: list[tuple[str, DataFrame]] = ()) -> None:
-        """``build(start)`` returns (numbered kept rows, list of rejected frames)."""
+        """``build(start, stored)`` returns (numbered kept rows, list of rejected frames)."""
         if self._done(spec):
             return
-        kept, rejected = build(self._start(spec))
+        kept, rejected = build(self._start(spec), self._existing(spec))
         for col, parent in parents:
             kept, dangling = drop_dangling(kept, col, parent, "id")
             rejected = rejected + [dangling]
         self._finish(spec, input_df, kept, rejected)
 
 
-def _numbered(rows: DataFrame, spec, order, start: int, bounded: bool = False):
-    """Conform rows to the spec, then give them dense serial ids from ``start``."""
+def _numbered(rows: DataFrame, spec, order, start: int, stored: DataFrame | None, bounded: bool = False):
+    """Conform rows to the spec, leave out those already stored, and give the rest dense serial ids from ``start``."""
     kept, rejected = conform(rows, spec)
+    if stored is not None:
+        kept = kept.exceptAll(stored.select(*kept.columns))
     return add_surrogate_key(kept, order, start=start, bounded=bounded), [rejected]
 
 
@@ -214,19 +216,19 @@ def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged:
     temp_in = staged["temperature"]
     precip_in = staged["precipitation"]
 
-    def build_tip(start):
+    def build_tip(start, stored):
         kept, rejected = ods.split_tips(tip_in)
         numbered, type_rejected = _numbered(
-            kept, TIP, ["business_id", "user_id", "date", "compliment_count", "text"], start)
+            kept, TIP, ["business_id", "user_id", "date", "compliment_count", "text"], start, stored)
         return numbered, [rejected] + type_rejected
 
-    def build_precip(start):
+    def build_precip(start, stored):
         typed = ods.typed_precipitation(precip_in)
         over = _reason(typed.where(F.col("_amount_overflow")).drop("_amount_overflow"),
                        "precipitation does not fit")
         typed = typed.where(~F.col("_amount_overflow")).drop("_amount_overflow")
         numbered, rejected = _numbered(typed, WEATHER_PRECIPITATION,
-                                       ["date", "precipitation", "precipitation_normal"], start, bounded=True)
+                                       ["date", "precipitation", "precipitation_normal"], start, stored, bounded=True)
         return numbered, rejected + [over]
 
     def load_review():
@@ -236,16 +238,16 @@ def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged:
     _in_parallel([
         load_review,
         lambda: job.serial_table(TIP, tip_in, build_tip, by_business + [("user_id", users)]),
-        lambda: job.serial_table(CHECKIN, checkin_in, lambda s: _numbered(
-            checkin_in.select("business_id", "date"), CHECKIN, ["business_id", "date"], s), by_business),
-        lambda: job.serial_table(HOURS, hours_in, lambda s: _numbered(
-            ods.hours_rows(hours_in), HOURS, ["business_id", *HOURS.columns[2:]], s), by_business),
-        lambda: job.serial_table(ATTRIBUTES, attributes_in, lambda s: _numbered(
-            ods.attribute_rows(attributes_in), ATTRIBUTES, ["business_id", *ATTRIBUTES.columns[2:]], s),
+        lambda: job.serial_table(CHECKIN, checkin_in, lambda s, stored: _numbered(
+            checkin_in.select("business_id", "date"), CHECKIN, ["business_id", "date"], s, stored), by_business),
+        lambda: job.serial_table(HOURS, hours_in, lambda s, stored: _numbered(
+            ods.hours_rows(hours_in), HOURS, ["business_id", *HOURS.columns[2:]], s, stored), by_business),
+        lambda: job.serial_table(ATTRIBUTES, attributes_in, lambda s, stored: _numbered(
+            ods.attribute_rows(attributes_in), ATTRIBUTES, ["business_id", *ATTRIBUTES.columns[2:]], s, stored),
             by_business),
-        lambda: job.serial_table(WEATHER_TEMPERATURE, temp_in, lambda s: _numbered(
+        lambda: job.serial_table(WEATHER_TEMPERATURE, temp_in, lambda s, stored: _numbered(
             ods.typed_temperature(temp_in), WEATHER_TEMPERATURE,
-            ["date", "min", "max", "normal_min", "normal_max"], s, bounded=True)),
+            ["date", "min", "max", "normal_min", "normal_max"], s, stored, bounded=True)),
         lambda: job.serial_table(WEATHER_PRECIPITATION, precip_in, build_precip),
     ], workers)
 

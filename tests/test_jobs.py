@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from starmart.plans import jobs
 from starmart.schemas import REVIEW, TIP
@@ -24,9 +26,17 @@ def test_load_statistics_and_reruns(spark):
     assert jobs.run_mart(spark, store, mode="append", load_id="again").count() == facts
     assert jobs.run_mart(spark, store).count() == facts
 
-    # A second load of the same feeds in append mode: every natural key is
-    # already stored, and serial ids continue after the first load.
+    # A second load of the same feeds in append mode stores nothing twice.
     again = {r.table_name: r for r in jobs.run_ods(spark, inputs, store, load_id="second", mode="append").collect()}
-    assert again["review"].loaded_rows == 0
+    assert {r.loaded_rows for r in again.values()} == {0}
     ids = [r.id for r in store.read(TIP).collect()]
-    assert len(ids) == len(set(ids)) == 2 * stats["tip"].loaded_rows
+    assert len(ids) == len(set(ids)) == stats["tip"].loaded_rows
+
+    # A new review arrives with the same weather: it gets the fact rows of its day, once.
+    old = inputs["review"].where("review_id is not null").join(
+        store.read(REVIEW).select(F.col("id").alias("review_id")), "review_id").first().asDict()
+    new = spark.createDataFrame([{**old, "review_id": "a-review-made-for-tests"}], inputs["review"].schema)
+    jobs.run_ods(spark, {**inputs, "review": new}, store, load_id="third", mode="append")
+    after = jobs.run_mart(spark, store, mode="append", load_id="third")
+    assert after.where("review_id = 'a-review-made-for-tests'").count() == after.where(
+        F.col("review_id") == old["review_id"]).count()
