@@ -27,10 +27,6 @@ def not_null(col: str, name: str | None = None) -> Rule:
     return Rule(name or f"{col} null", F.col(col).isNotNull())
 
 
-def not_containing(col: str, literal: str, name: str) -> Rule:
-    return Rule(name, ~F.col(col).contains(literal))
-
-
 def not_containing_any(col: str, literals: Iterable[str], name: str) -> Rule:
     cond = None
     for lit in literals:
@@ -80,28 +76,3 @@ def keep_passing(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for r in rules:
         cond = r.keep if cond is None else (cond & r.keep)
     return df if cond is None else df.where(cond)
-
-
-def require_not_null(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep rows where every listed column is non-null (an empty string passes)."""
-    return keep_passing(df, [not_null(c) for c in cols])
-
-
-def reject_containing(df: DataFrame, col: str, substrings: Iterable[str]) -> DataFrame:
-    """Drop rows whose column contains any literal (case-sensitive); nulls drop too."""
-    return keep_passing(df, [not_containing_any(col, substrings, f"{col} contains")])
-
-
-def reject_like(df: DataFrame, col: str, patterns: Iterable[str]) -> DataFrame:
-    """Drop rows matching any SQL LIKE pattern; nulls drop too."""
-    return keep_passing(df, [not_like_any(col, patterns, f"{col} like")])
-
-
-def reject_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
-    """Drop rows equal to any literal; nulls drop too."""
-    return keep_passing(df, [not_in(col, values, f"{col} denied")])
-
-
-def require_length(df: DataFrame, col: str, n: int) -> DataFrame:
-    """Keep rows whose text is exactly ``n`` characters long."""
-    return keep_passing(df, [has_length(col, n, f"{col} length")])

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 
 def _misra_gries_partition(col: str, k: int):
     def run(batches):
@@ -42,7 +44,7 @@ def frequent_items(df: DataFrame, col: str, k: int = 2000) -> tuple[DataFrame, i
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
         _misra_gries_partition(col, k), "item string, count long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    merged = materialize(summaries.groupBy("item").agg(F.sum("count").alias("count")))
     total = merged.where(F.col("item").isNull()).first()
     n = int(total["count"]) if total else 0
     items = merged.where(F.col("item").isNotNull())

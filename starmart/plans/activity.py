@@ -35,8 +35,8 @@ def latest_review_facts(ods_review: DataFrame) -> DataFrame:
     Versions are told apart by a fingerprint of the text, so the text itself
     never leaves the scan.
     """
-    short = ods_review.withColumn("text_length", F.length("text")).withColumn("text", F.sha2("text", 256))
-    return latest_reviews(short).drop("text")
+    short = ods_review.withColumns({"text_length": F.length("text"), "text_hash": F.sha2("text", 256)}).drop("text")
+    return latest_reviews(short).drop("text_hash")
 
 
 def _stars_double() -> F.Column:

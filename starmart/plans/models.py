@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import (
     HashingTF,
     IDF,
@@ -22,6 +23,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from starmart.functions import split_list
 from starmart.plans import ods
 from starmart.plans.activity import daily_review_weather, distinct_businesses, latest_review_facts, latest_reviews
 from starmart.schemas import COMPLIMENT_FIELDS
-from starmart.session import scratch_path
+from starmart.session import materialize, scratch_path
 from starmart.sources.feeds import read_feed
 
 TEXT_FEATURES = 1 << 18
@@ -222,15 +224,20 @@ def useful_votes_regression(reviews: DataFrame) -> DataFrame:
         F.coalesce("a_stars", F.lit(3.0)).alias("a_stars"),
         F.log1p(F.col("useful").cast("double")).alias("_label"))
     numeric = ["r_stars", "r_len", "a_reviews", "a_useful", "a_stars"]
-    stages = [*_text_stages(features=1 << 16),
+    stages = [*_text_stages(features=1 << 12),
               VectorAssembler(inputCols=numeric, outputCol="_num"),
               StandardScaler(inputCol="_num", outputCol="_num_s", withMean=True, withStd=True),
-              VectorAssembler(inputCols=["_num_s", "_text"], outputCol="_x"),
-              LinearRegression(featuresCol="_x", labelCol="_label", regParam=0.1, elasticNetParam=0.0)]
+              VectorAssembler(inputCols=["_num_s", "_text"], outputCol="_x")]
     train = data.where(F.col("date") < F.lit(HOLDOUT_START).cast("timestamp_ntz"))
     held = data.where(F.year("date") == 2023)
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(held).select(
+    features = Pipeline(stages=stages).fit(train)
+    regression = LinearRegression(featuresCol="_x", labelCol="_label", elasticNetParam=0.0, maxIter=30)
+    # How strongly to shrink is chosen on a part of the training reviews.
+    strengths = ParamGridBuilder().addGrid(regression.regParam, [0.1, 1.0, 10.0, 100.0]).build()
+    choice = TrainValidationSplit(estimator=regression, estimatorParamMaps=strengths, trainRatio=0.8, seed=5,
+                                  evaluator=RegressionEvaluator(labelCol="_label"))
+    model = choice.fit(materialize(features.transform(train).select("_x", "_label")))
+    return model.transform(features.transform(held)).select(
         "id", "useful", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_useful"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -41,3 +42,41 @@ def test_rating_from_text_beats_majority(spark, tmp_path):
     assert r.acc >= r.base_acc + 0.10
     assert r.mae < r.base_mae
     assert models.load_rating_model(str(tmp_path / "model")) is not None
+
+
+def test_closures_are_ranked_better_than_chance(spark):
+    root = data_dir("sf0.01")
+    scored = models.business_open_classifier_query(spark, root).join(
+        activity.distinct_businesses(read_feed(spark, root, "business")).select("business_id", "is_open"), "business_id")
+    rows = [(r.p_open, r.is_open) for r in scored.where("is_open is not null").collect()]
+    opened, closed = ([p for p, is_open in rows if is_open == k] for k in (1, 0))
+    wins = sum((a > b) + 0.5 * (a == b) for a in opened for b in closed)
+    assert wins / (len(opened) * len(closed)) >= 0.60
+
+
+def test_votes_to_predict_do_not_reach_the_prediction(spark):
+    reviews = activity.latest_reviews(ods.ods_review(read_feed(spark, data_dir("sf0.001"), "review")))
+    later = F.year("date") == 2023
+    raised = reviews.withColumn("useful", F.when(later, F.col("useful") + 5).otherwise(F.col("useful")))
+    before, after = ({r.id: r.predicted_useful for r in models.useful_votes_regression(df).collect()}
+                     for df in (reviews, raised))
+    assert set(before) == {r.id for r in reviews.where(later & (F.col("useful") >= 0)).collect()}
+    assert all(after[k] == pytest.approx(v, abs=1e-6) and v >= 0 for k, v in before.items())
+
+
+def test_segments_cover_each_user_once(spark):
+    root = data_dir("sf0.001")
+    users = read_feed(spark, root, "users").where("user_id is not null").select("user_id").distinct()
+    found = models.user_segments_query(spark, root)
+    assert found.count() == found.join(users, "user_id").count() == users.count()
+    assert found.where("segment is null or segment < 0 or segment > 5").count() == 0
+
+
+def test_reviews_without_words_have_no_topic(spark):
+    # Made-up reviews.
+    rows = [(str(k), "pasta sauce dinner" if k % 2 else "haircut salon stylist") for k in range(40)]
+    df = spark.createDataFrame([*rows, ("none", None), ("blank", ""), ("signs", "!! 12")], "id string, text string")
+    got = {r.id: r for r in models.review_topics(df, k=2).collect()}
+    assert len(got) == 43
+    for k, r in got.items():
+        assert (r.topic is None and r.topic_weight is None) == (not k.isdigit())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from conftest import data_dir
 from starmart.plans import activity, mart, ods
 from starmart.sources.feeds import read_feed
@@ -28,13 +30,15 @@ def test_filters_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(date), IsNotNull(business_id)" in plan
 
 
-def test_no_python_in_activity_plans(spark):
+def test_activity_plans_shuffle_no_text_and_run_no_python(spark):
     root = data_dir("sf0.01")
     for fn in (activity.top_businesses_per_city_query, activity.category_counts_query,
                activity.busiest_review_days_query, activity.state_city_review_rollup_query):
-        plan = _plan(fn(spark, root))
+        plan = fn(spark, root)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
         assert "EvalPython" not in plan
-        assert "SinglePartition" not in plan.replace("Exchange SinglePartition", "")
+        exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+        assert exchanged and not any(re.search(r"\btext#", columns) for columns in exchanged)
 
 
 def test_staged_partitions_keep_their_order(spark):
