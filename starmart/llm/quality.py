@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import NON_SPACE, Hasher, data, mix, slices, words
-from starmart.session import materialize
+from starmart.session import broadcast_if_small, materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -136,9 +136,9 @@ def judged(docs: DataFrame, vocabulary: str, band_width: float = BAND_WIDTH) ->
 
     sound = rows.where(~F.col("base_failed"))
     size = F.count(F.lit(1))
-    own = sound.groupBy("kind").agg(size.alias("size"), *_quartiles("own"))
+    own = materialize(sound.groupBy("kind").agg(size.alias("size"), *_quartiles("own")))
     every = sound.groupBy().agg(*_quartiles("all"))
-    marked = rows.join(own, "kind", "left").join(F.broadcast(every))  # every: a single row
+    marked = rows.join(broadcast_if_small(own), "kind", "left").join(F.broadcast(every))  # every: a single row
     # Figures of short texts scatter more: with one over the square root of their length.
     reach = band_width * F.sqrt(F.greatest(F.lit(1.0), STEADY_WORDS / F.greatest("n_words", F.lit(1))))
     inside = F.lit(True)
