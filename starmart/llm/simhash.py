@@ -114,13 +114,14 @@ def links(own: np.ndarray, variant: np.ndarray, left: np.ndarray, free: int,
         return
     hit = shared[np.minimum(np.searchsorted(shared, variants), len(shared) - 1)] == variants
     variants, found = variants[hit], own[owner[hit]]
-    order = np.lexsort((found, variants))
+    # The owner closest to a variant stands for it: whatever links two others is also found at another variant.
+    order = np.lexsort((found, np.bitwise_count(variants ^ found), variants))
     variants, found = variants[order], found[order]
     first = np.flatnonzero(np.r_[True, variants[1:] != variants[:-1]])
-    smallest = np.repeat(found[first], np.diff(np.r_[first, len(found)]))
-    close = (np.bitwise_count(smallest ^ found) <= max_bits) & (smallest != found)
+    closest = np.repeat(found[first], np.diff(np.r_[first, len(found)]))
+    close = (np.bitwise_count(closest ^ found) <= max_bits) & (closest != found)
     if close.any():
-        yield np.unique(np.stack([smallest[close], found[close]], axis=1), axis=0)
+        yield np.unique(np.stack([closest[close], found[close]], axis=1), axis=0)
 
 
 def spanning(pairs: np.ndarray) -> np.ndarray:

@@ -88,6 +88,14 @@ def test_personal_data_matches_plain_patterns(personal):
     assert len(found & keys) >= 72 and not {k for k in found if k >= len(PERSONAL) + 80}
 
 
+def test_long_runs_of_labels_are_one_address(spark):
+    # A made-up address with as many labels as a broken export may hold.
+    labels = ".".join(f"b{k}" for k in range(30_000))
+    docs = spark.createDataFrame([(f"a@{labels} ",)], "text string")
+    found = docs.select(pii.base_matches(docs["text"])["email"].alias("found")).first().found
+    assert [(m.start, m.end) for m in found] == [(0, len(labels) + 2)]
+
+
 def test_redaction_leaves_the_rest(personal):
     clean = pii.redacted(personal)
     assert clean.columns == personal.columns

@@ -67,6 +67,20 @@ def test_full_buckets_are_split_without_losing_links():
     assert linked(10_000) == linked(10**9)
 
 
+@pytest.mark.parametrize("max_bits", [1, 2, 3, 4])
+def test_links_join_what_all_pairs_join(max_bits):
+    draw = np.random.default_rng(max_bits)
+    own = draw.integers(0, 2**63, 40).astype(np.uint64)
+    for _ in range(3):  # chains of fingerprints a few bits apart
+        step = np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 12, (3, len(own))).astype(np.uint64))
+        own = np.unique(np.r_[own, own ^ step])
+    near = np.bitwise_count(own[:, None] ^ own) <= max_bits
+    every = simhash.spanning(np.stack([own[k] for k in np.nonzero(near & ~np.eye(len(own), dtype=bool))], axis=1))
+    radius = (max_bits + 1) // 2
+    found = simhash.links(own, own, np.full(len(own), radius), 64, max_bits)
+    assert simhash.spanning(np.concatenate(list(found))).tolist() == every.tolist()
+
+
 def test_one_row_of_each_group_stays(docs):
     kept = simhash.one_of_each_group(docs)
     assert kept.columns == docs.columns
