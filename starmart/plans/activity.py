@@ -368,6 +368,17 @@ def reviewer_first_review_lag(users: DataFrame, reviews: DataFrame) -> DataFrame
                     F.floor(secs / F.lit(86400)).cast("int").alias("lag_days"))
 
 
+def reviewer_retention(reviews: DataFrame) -> DataFrame:
+    """Of the users whose first review was in a year, how many wrote one in each later year."""
+    years = reviews.groupBy("user_id").agg(F.collect_set(F.year("date")).alias("years"))
+    active = years.select(F.array_min("years").alias("cohort"), F.explode("years").alias("year")).groupBy(
+        "cohort", (F.col("year") - F.col("cohort")).alias("years_later")).agg(F.count(F.lit(1)).alias("active_users"))
+    # Everyone is active in the first year, so that is the size of the cohort.
+    users = F.max("active_users").over(Window.partitionBy("cohort"))
+    return active.select("cohort", "years_later", users.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / users).alias("retention"))
+
+
 def repeat_reviewers(reviews: DataFrame) -> DataFrame:
     """(user, business) pairs with two or more reviews and the spread of their ratings."""
     g = reviews.groupBy("user_id", "business_id").agg(
@@ -503,6 +514,10 @@ def repeat_reviewers_query(spark: SparkSession, root: str) -> DataFrame:
     return repeat_reviewers(_reviews(spark, root))
 
 
+def reviewer_retention_query(spark: SparkSession, root: str) -> DataFrame:
+    return reviewer_retention(_reviews(spark, root))
+
+
 def review_edits_query(spark: SparkSession, root: str) -> DataFrame:
     return review_edits(ods.ods_review(read_feed(spark, root, "review")))
 
@@ -733,6 +748,15 @@ SELECT j.user_id, j.joined, f.first_review,
 FROM j JOIN f ON j.user_id = f.user_id WHERE j.joined IS NOT NULL
 """
 
+REVIEWER_RETENTION_SQL = f"""
+WITH {_R},
+c AS (SELECT user_id, CAST(min(year(date)) AS INTEGER) AS cohort FROM r GROUP BY user_id),
+n AS (SELECT cohort, count(*) AS cohort_users FROM c GROUP BY cohort)
+SELECT c.cohort, CAST(year(r.date) - c.cohort AS INTEGER) AS years_later, any_value(n.cohort_users) AS cohort_users,
+       count(DISTINCT r.user_id) AS active_users, count(DISTINCT r.user_id) / any_value(n.cohort_users) AS retention
+FROM r JOIN c ON c.user_id = r.user_id JOIN n ON n.cohort = c.cohort GROUP BY 1, 2
+"""
+
 REPEAT_REVIEWERS_SQL = f"""
 WITH {_R}
 SELECT user_id, business_id, count(*) AS reviews, min(date) AS first_date, max(date) AS last_date,

@@ -62,31 +62,29 @@ def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = QUANTILE_
                     F.col("_q")[1].cast("int").alias("p90"), F.col("_q")[2].cast("int").alias("p99")))
 
 
-def shingle_sets(reviews: DataFrame, width: int = 5) -> DataFrame:
-    """id, sh: hashes of the distinct runs of ``width`` lower-cased words (texts with fewer are left out).
+def shingle_sets(reviews: DataFrame, width: int = 5, keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """``keep``, sh, text_id: hashes of the distinct runs of ``width`` lower-cased words, and a hash of them all.
 
-    Tokenising and n-gram building run as compiled ML feature transformers.
+    Texts with fewer words are left out.  Tokenising and n-gram building run as compiled ML feature transformers.
     """
     tokens = RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"\s+", gaps=True,
                             toLowercase=True, minTokenLength=1)
     grams = NGram(n=width, inputCol="_words", outputCol="_grams")
-    docs = grams.transform(tokens.transform(reviews.where(F.col("text").isNotNull()).select("id", "text")))
+    docs = grams.transform(tokens.transform(reviews.where(F.col("text").isNotNull()).select(*keep, "text")))
     return docs.where(F.size("_words") >= width).select(
-        "id", F.array_sort(F.array_distinct(F.transform("_grams", lambda g: F.xxhash64(g)))).alias("sh"))
+        *keep, F.array_sort(F.array_distinct(F.transform("_grams", lambda g: F.xxhash64(g)))).alias("sh")
+    ).withColumn("text_id", F.sha2(F.col("sh").cast("string"), 256))
 
 
-def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, width: int = 5,
-                         bands: int = 10, rows: int = 5) -> DataFrame:
-    """id_a, id_b, similarity: review pairs whose 5-word shingle sets have Jaccard >= threshold.
+def alike_texts(docs: DataFrame, threshold: float = 0.8, bands: int = 10, rows: int = 5) -> DataFrame:
+    """text_a, text_b, similarity: different texts of ``shingle_sets`` whose sets have Jaccard >= threshold.
 
-    Reviews with the same shingles form a group, and only one of each group
-    is compared: its MinHash signature of ``bands * rows`` hashes is cut into
-    bands, and groups that share a whole band are candidates (for similarity
-    0.8 with probability 1 - (1 - 0.8^5)^10 = 0.98).  Every candidate is then
-    checked with its exact Jaccard similarity.  Pairs of reviews are written
-    out last, from groups that are alike; their number follows the output.
+    Only one review of each text is compared: its MinHash signature of
+    ``bands * rows`` hashes is cut into bands, and texts that share a whole
+    band are candidates (for similarity 0.8 with probability
+    1 - (1 - 0.8^5)^10 = 0.98).  Every candidate is then checked with its exact
+    Jaccard similarity.
     """
-    docs = materialize(shingle_sets(reviews, width).withColumn("text_id", F.sha2(F.col("sh").cast("string"), 256)))
     texts = materialize(docs.groupBy("text_id").agg(F.first("sh").alias("sh")))
     hashed = texts.select("text_id", F.explode("sh").alias("_h"))
     n = bands * rows
@@ -102,11 +100,21 @@ def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, width: int
     sa = texts.select(F.col("text_id").alias("text_a"), F.col("sh").alias("sa"))
     sb = texts.select(F.col("text_id").alias("text_b"), F.col("sh").alias("sb"))
     common = F.size(F.array_intersect("sa", "sb"))
-    alike = (candidates.join(sa, "text_a").join(sb, "text_b")
-             .select("text_a", "text_b", (common / (F.size("sa") + F.size("sb") - common)).alias("similarity"))
-             .where(F.col("similarity") >= threshold))
-    same = texts.select(F.col("text_id").alias("text_a"), F.col("text_id").alias("text_b"), F.lit(1.0).alias("similarity"))
-    both = alike.unionByName(same)
+    return (candidates.join(sa, "text_a").join(sb, "text_b")
+            .select("text_a", "text_b", (common / (F.size("sa") + F.size("sb") - common)).alias("similarity"))
+            .where(F.col("similarity") >= threshold))
+
+
+def near_duplicate_pairs(reviews: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """id_a, id_b, similarity: review pairs whose 5-word shingle sets have Jaccard >= threshold.
+
+    Texts are compared once each (see ``alike_texts``).  Pairs of reviews are
+    written out last, from texts that are alike; their number follows the output.
+    """
+    docs = materialize(shingle_sets(reviews, width))
+    same = docs.select(F.col("text_id").alias("text_a"), F.col("text_id").alias("text_b"),
+                       F.lit(1.0).alias("similarity")).distinct()
+    both = alike_texts(docs, threshold).unionByName(same)
     left = docs.select(F.col("text_id").alias("text_a"), F.col("id").alias("x"))
     right = docs.select(F.col("text_id").alias("text_b"), F.col("id").alias("y"))
     return (both.join(left, "text_a").join(right, "text_b")

@@ -15,7 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ("business", "users", "checkin", "tip", "review", "temperature", "precipitation")
+FEED_TABLES = ("business", "users", "checkin", "tip", "review", "temperature", "precipitation", "state_weather")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -56,6 +56,8 @@ def _norm(v):
         return decimal.Decimal(v).normalize()
     if hasattr(v, "isoformat"):
         return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

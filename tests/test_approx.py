@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import activity, approx, ods
+from starmart.plans import activity, approx, ods, review_texts
 from starmart.sources.feeds import read_feed
 
 
@@ -104,3 +104,14 @@ def test_copies_of_one_text_give_every_pair(spark):
     got = approx.near_duplicate_pairs(spark.createDataFrame(rows, "id string, text string")).collect()
     assert len(got) == len({(r.id_a, r.id_b) for r in got}) == 301 * 300 // 2
     assert all(r.id_a < r.id_b and r.similarity >= 0.8 for r in got)
+
+
+def test_copied_reviews_form_groups(spark):
+    # Made-up reviews: a text posted many times, a chain of near copies of it, and another text.
+    words = [f"word{k}" for k in range(60)]
+    texts = [" ".join(words)] * 200 + [" ".join([*words, "one"]).upper(), "\t".join([*words, "one", "two"])]
+    rows = [(f"r{k:03d}", f"u{k % 7}" if k % 10 else None, t) for k, t in enumerate(texts)]
+    rows += [("a", "x", "some other text that nobody else wrote"), ("b", "x", "too short"), ("c", "y", "too short"),
+             ("d", "y", None)]
+    got = review_texts.copied_review_groups(spark.createDataFrame(rows, "id string, user_id string, text string"))
+    assert sorted(map(tuple, got.collect())) == [(f"r{k:03d}", "r000", 202, 7) for k in range(202)]
