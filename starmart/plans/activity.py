@@ -430,7 +430,7 @@ def _reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tips(spark: SparkSession, root: str) -> DataFrame:
-    return ods.ods_tip(read_feed(spark, root, "tip"))
+    return ods.split_tips(read_feed(spark, root, "tip"))[0]  # without serial ids, which no report uses
 
 
 def business_rating_from_reviews_query(spark: SparkSession, root: str) -> DataFrame:
