@@ -11,10 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.contracts import foreign_key_violations, primary_key_violations, type_violations
+from starmart.operators.contracts import conform, foreign_key_violations, primary_key_violations, type_violations
 from starmart.plans import mart, ods
 from starmart.plans import sql_text as q
-from starmart.schemas import BUSINESS, COMPLIMENT_FIELDS, USER
+from starmart.schemas import ATTRIBUTES, BUSINESS, CHECKIN, COMPLIMENT_FIELDS, HOURS, USER
 from starmart.sources.feeds import read_feed
 
 
@@ -127,14 +127,15 @@ def primary_key_violations_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ods_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The store's rows before they get serial ids, which no reference names."""
     business = read_feed(spark, root, "business")
     return {
         "business": ods.ods_business(business),
         "user": ods.ods_users(read_feed(spark, root, "users")),
-        "checkin": ods.ods_checkin(read_feed(spark, root, "checkin")),
-        "hours": ods.ods_hours(business),
-        "attributes": ods.ods_attributes(business),
-        "tip": ods.ods_tip(read_feed(spark, root, "tip")),
+        "checkin": conform(read_feed(spark, root, "checkin"), CHECKIN)[0],
+        "hours": conform(ods.hours_rows(business), HOURS)[0],
+        "attributes": conform(ods.attribute_rows(business), ATTRIBUTES)[0],
+        "tip": ods.split_tips(read_feed(spark, root, "tip"))[0],
         "review": ods.ods_review(read_feed(spark, root, "review")),
     }
 
