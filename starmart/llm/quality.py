@@ -3,9 +3,11 @@
 A byte-level vocabulary spends few tokens on prose of the languages it was
 made for, and many on noise.  Three figures measure the fit: characters per
 token, the share of tokens that stand for a single byte, and the entropy of
-the tokens.  For each language (or script, where the language is unknown) the
-quartiles over all documents give a band, and documents outside one are
-rejected.  Two base rules reject short and repetitive texts first.
+the tokens.  Each figure depends on the length of a text, so a line over the
+lengths says what to expect.  For each language (or script, where the language
+is unknown) the quartiles of the distances from that line give a band, and
+documents outside one are rejected.  Two base rules reject short and repetitive
+texts first.
 
 Null and empty texts have no words and fail the base rules.  Repeated rows get
 a row each, and weigh as such in the bands.  Groups of few documents use the
@@ -32,10 +34,7 @@ from starmart.session import broadcast_if_small, materialize
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A band reaches this many interquartile ranges beyond the quartiles.
-BAND_WIDTH = 4.0
 MIN_GROUP = 200
-STEADY_WORDS = 300
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[np.frombuffer(b"#*$%&|<>", np.uint8)] = True
@@ -52,7 +51,9 @@ for _first, _last, _script in ((65, 90, 1), (97, 122, 1), (0xC3, 0xC9, 1), (0xCE
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FIT = ("chars_per_token", "byte_share", "token_entropy")
+# The figures of vocabulary fit, and how many interquartile ranges their bands reach beyond the quartiles.
+WIDTHS = {"chars_per_token": 3.0, "byte_share": 4.0, "token_entropy": 3.5}
+FIT = tuple(WIDTHS)
 _SCHEMA = ("doc_id long, lang string, script string, " + ", ".join(f"{c} long" for c in COUNTS) + ", "
            + ", ".join(f"{c} double" for c in FIT))
 
@@ -127,30 +128,46 @@ def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(of, _SCHEMA)
 
 
-def judged(docs: DataFrame, vocabulary: str, band_width: float = BAND_WIDTH) -> DataFrame:
+def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``measures`` with ``base_failed`` and ``kept``."""
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = materialize(measures(docs, vocabulary).withColumns(
-        {"base_failed": failed, "kind": F.coalesce("lang", "script")}))
+        {"base_failed": failed, "kind": F.coalesce("lang", "script"), "every": F.lit(0)}))
 
-    sound = rows.where(~F.col("base_failed"))
-    size = F.count(F.lit(1))
-    own = materialize(sound.groupBy("kind").agg(size.alias("size"), *_quartiles("own")))
-    every = sound.groupBy().agg(*_quartiles("all"))
-    marked = rows.join(broadcast_if_small(own), "kind", "left").join(F.broadcast(every))  # every: a single row
-    # Figures of short texts scatter more: with one over the square root of their length.
-    reach = band_width * F.sqrt(F.greatest(F.lit(1.0), STEADY_WORDS / F.greatest("n_words", F.lit(1))))
+    marked = _with_bands(_with_bands(rows, "kind"), "every")
     inside = F.lit(True)
-    for m in FIT:
-        band = F.when(F.col("size") >= MIN_GROUP, F.col(f"own_{m}")).otherwise(F.col(f"all_{m}"))
-        slack = reach * (band[1] - band[0])
-        inside = inside & F.col(m).between(band[0] - slack, band[1] + slack)
+    for m, width in WIDTHS.items():
+        def within(key: str) -> Column:
+            band, distance = F.col(f"{key}_{m}_band"), _distance(key, m)
+            return distance.between(band[0] - width * (band[1] - band[0]), band[1] + width * (band[1] - band[0]))
+
+        inside = inside & F.when(F.col("kind_size") >= MIN_GROUP, within("kind")).otherwise(within("every"))
     return marked.select(*rows.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 
-def _quartiles(prefix: str) -> list[Column]:
-    return [F.percentile_approx(m, F.array(F.lit(0.25), F.lit(0.75)), 1000).alias(f"{prefix}_{m}") for m in FIT]
+def _short() -> Column:
+    """Grows as texts get shorter; figures of vocabulary fit are close to linear in it."""
+    return 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
+
+
+def _distance(key: str, m: str) -> Column:
+    """How far a figure is from the line of its group; short texts scatter more and count less."""
+    return (F.col(m) - F.col(f"{key}_{m}_level") - F.col(f"{key}_{m}_slope") * _short()) / F.sqrt(_short())
+
+
+def _with_bands(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the size, lines and quartiles of their group by ``key``, over documents that pass the base rules."""
+    sound = rows.where(~F.col("base_failed"))
+    # Texts of a single length have no slope.
+    slopes = {m: F.coalesce(F.regr_slope(m, _short()), F.lit(0.0)) for m in FIT}
+    lines = broadcast_if_small(materialize(sound.groupBy(key).agg(
+        F.count(F.lit(1)).alias(f"{key}_size"), *(slopes[m].alias(f"{key}_{m}_slope") for m in FIT),
+        *((F.avg(m) - slopes[m] * F.avg(_short())).alias(f"{key}_{m}_level") for m in FIT))))
+    quartiles = F.array(F.lit(0.25), F.lit(0.75))
+    bands = materialize(sound.join(lines, key).groupBy(key).agg(*(
+        F.percentile_approx(_distance(key, m), quartiles, 1000).alias(f"{key}_{m}_band") for m in FIT)))
+    return rows.join(lines, key, "left").join(broadcast_if_small(bands), key, "left")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ import re
 from collections import Counter
 
 import pytest
+from conftest import data_dir
+from pyspark.sql import functions as F
 
 from starmart.llm import language, licenses, quality, toxicity
 
@@ -112,3 +114,16 @@ def test_quality_counts_and_bands(spark, docs):
     assert len(kept & set(range(400))) >= 396
     assert not kept & {r[0] for r in noisy + more}
     assert quality.judged(rows.limit(0), vocabulary).count() == 0
+
+
+def test_quality_bands_part_junk_from_clean_texts(spark):
+    root = data_dir("sf0.1")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    # The widths were chosen on the labels of even checksums; these are the others.
+    labels = spark.read.parquet(f"{root}/labels.parquet").where("crc32(cast(doc_id as string)) % 2 = 1")
+    found = quality.judged(spark.read.parquet(f"{root}/documents.parquet").repartition(8), vocabulary)
+    counts = found.where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(
+        F.count("*").alias("n"), F.sum(F.col("kept").cast("int")).alias("kept")).collect()
+    sound = {r.quality: r for r in counts}
+    assert sound[0].kept <= 0.05 * sound[0].n
+    assert sound[1].n - sound[1].kept <= 0.003 * sound[1].n
