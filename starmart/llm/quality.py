@@ -10,8 +10,10 @@ documents outside one are rejected.  Two base rules reject short and repetitive
 texts first.
 
 Null and empty texts have no words and fail the base rules.  Repeated rows get
-a row each, and weigh as such in the bands.  Groups of few documents use the
-bands of all documents.  An empty table gives an empty result.
+a row each, and weigh as such in the bands.  A language of few documents uses the
+bands of its script, stretched to its own median, as languages of one script
+differ.  Where the script has few documents too, nothing tells what is usual, and
+the base rules decide alone.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -133,16 +135,24 @@ def judged(docs: DataFrame, vocabulary: str) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = materialize(measures(docs, vocabulary).withColumns(
-        {"base_failed": failed, "kind": F.coalesce("lang", "script"), "every": F.lit(0)}))
+        {"base_failed": failed, "kind": F.coalesce("lang", "script")}))
 
-    marked = _with_bands(_with_bands(rows, "kind"), "every")
+    marked = _with_bands(_with_bands(rows, "kind"), "script")
+    medians = marked.where(~F.col("base_failed") & (F.col("kind_size") < MIN_GROUP)).groupBy("kind").agg(*(
+        F.percentile_approx(_distance("script", m), 0.5, 1000).alias(f"{m}_median") for m in FIT))
+    marked = marked.join(broadcast_if_small(materialize(medians)), "kind", "left")
     inside = F.lit(True)
     for m, width in WIDTHS.items():
-        def within(key: str) -> Column:
-            band, distance = F.col(f"{key}_{m}_band"), _distance(key, m)
-            return distance.between(band[0] - width * (band[1] - band[0]), band[1] + width * (band[1] - band[0]))
-
-        inside = inside & F.when(F.col("kind_size") >= MIN_GROUP, within("kind")).otherwise(within("every"))
+        own, script, median = F.col(f"kind_{m}_band"), F.col(f"script_{m}_band"), F.col(f"{m}_median")
+        own_slack, script_slack = (width * (band[1] - band[0]) for band in (own, script))
+        inside = inside & F.when(
+            F.col("kind_size") >= MIN_GROUP,
+            _distance("kind", m).between(own[0] - own_slack, own[1] + own_slack),
+        ).when(
+            F.col("script_size") >= MIN_GROUP,
+            _distance("script", m).between(F.least(script[0], median) - script_slack,
+                                           F.greatest(script[1], median) + script_slack),
+        ).otherwise(F.lit(True))
     return marked.select(*rows.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
 
 

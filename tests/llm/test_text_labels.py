@@ -127,3 +127,15 @@ def test_quality_bands_part_junk_from_clean_texts(spark):
     sound = {r.quality: r for r in counts}
     assert sound[0].kept <= 0.05 * sound[0].n
     assert sound[1].n - sound[1].kept <= 0.003 * sound[1].n
+
+
+def test_rare_languages_are_not_judged_by_others(spark):
+    draw = random.Random(2)
+    # Made-up words in another script, and in the same script with letters that the common language lacks.
+    rare = [(-1 - k, text_of(draw, "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह", 400), "zz") for k in range(20)]
+    rare += [(-101 - k, text_of(draw, "àèìòùâêîôûäëïöü", 400), "ww") for k in range(20)]
+    common = spark.read.parquet(f"{data_dir()}/documents.parquet").where("lang = 'en'").select("doc_id", "text", "lang")
+    rows = common.unionByName(spark.createDataFrame(rare, common.schema)).coalesce(4)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    kept = {r.doc_id for r in quality.judged(rows, vocabulary).where("kept").collect()}
+    assert {r[0] for r in rare} <= kept
