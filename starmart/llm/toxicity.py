@@ -46,12 +46,15 @@ SUBSTITUTES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 SUBSTITUTE_COST = 0.5
 REPEAT_COST = 4.0  # of leaving out a letter that repeats the one before
-SPACED_LETTERS = 4  # single letters in a row that may be a word set apart
+SIGN_COST = 4.0  # of leaving out a digit or sign that may be a letter
+SPACED_LETTERS = 4  # single letters or signs in a row that may be a word set apart
+SEPARATORS = 3  # characters between two of them, at most
 
-_CLASSES = 28  # 0: no letter; 1 to 26: a to z; 27: any byte of another letter
+_CLASSES = 28  # 0: no letter; 1 to 26: a to z; 27: another letter
 _CLASS = np.zeros(256, dtype=np.int64)
 _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27
+_FIRST_BYTE = (np.arange(256) & 0xC0) != 0x80  # of a character
 _SIGNS = np.zeros(256, dtype=bool)
 _SIGNS[[ord(c) for c in SUBSTITUTES]] = True
 
@@ -65,7 +68,8 @@ def character_costs(docs: DataFrame) -> np.ndarray:
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_CLASSES ** 3, dtype=np.int64)
         for _, column in slices(batches):
-            kind = _CLASS[LOWER[data(column)[0]]]
+            text = data(column)[0]
+            kind = _CLASS[LOWER[text[_FIRST_BYTE[text]]]]
             counts += np.bincount((kind[:-2] * _CLASSES + kind[1:-1]) * _CLASSES + kind[2:], minlength=len(counts))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["trigram", "n"])
 
@@ -84,8 +88,8 @@ def restore(disguised: str, costs: list) -> str:
         options: list = [(letter, SUBSTITUTE_COST) for letter in SUBSTITUTES.get(character, "")]
         if character.isalpha():
             options = [(character, 0.0)] + [("", REPEAT_COST)] * (character == before)
-        elif not options:
-            options = [("", 0.0)]
+        else:
+            options.append(("", SIGN_COST if options else 0.0))
         before = character
         reached: dict = {}
         for (first, second), (cost, path) in states.items():
@@ -105,27 +109,48 @@ def restore(disguised: str, costs: list) -> str:
     return "".join(reversed(letters))
 
 
-def disguises(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def disguises(text: np.ndarray, ends: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(starts, stops) of runs in lower-case text that may hide a word."""
     starts, stops = words(text, ends, LETTERS | _SIGNS)
     if not len(starts):
         return starts, stops
-    letter, sign = LETTERS[text], _SIGNS[text]
-    last = np.maximum.accumulate(np.where(letter, np.arange(len(text)), -1))[stops - 1]
-    signs = np.r_[0, np.cumsum(sign)]
-    hidden = (last > starts) & (signs[np.maximum(last, starts)] > signs[starts])
-    triple = np.zeros(len(text) + 1, dtype=np.int64)
-    triple[3:] = (letter[2:] & (text[2:] == text[1:-1]) & (text[2:] == text[:-2]))[:len(triple) - 3]
-    triple = np.cumsum(triple)
-    hidden |= (stops - starts > 2) & (triple[stops] > triple[np.minimum(starts + 2, stops)])
-    # Single letters with one separator between them, at least SPACED_LETTERS in a row.
-    single = (stops - starts == 1) & letter[starts]
-    follows = np.r_[False, single[1:] & single[:-1] & (starts[1:] == stops[:-1] + 1)]
-    follows &= ~np.isin(starts, ends)
-    head = np.flatnonzero(single & ~follows)
-    chain = np.diff(np.r_[np.flatnonzero(~follows), len(follows)])[np.searchsorted(np.flatnonzero(~follows), head)]
-    head, chain = head[chain >= SPACED_LETTERS], chain[chain >= SPACED_LETTERS]
-    return np.r_[starts[hidden], starts[head]], np.r_[stops[hidden], stops[head + chain - 1]]
+    # From here on, places count characters.
+    at = np.flatnonzero(_FIRST_BYTE[text])
+    begin, end = np.searchsorted(at, starts), np.searchsorted(at, stops)
+    letter, kind = LETTERS[text[at]], _CLASS[text[at]]
+    code, size = text[at].astype(np.uint32), np.diff(np.r_[at, len(text)])
+    for k in range(1, 4):
+        longer = np.flatnonzero(size > k)
+        code[longer] = code[longer] << 8 | text[at[longer] + k]
+
+    def total(flags: np.ndarray) -> np.ndarray:
+        return np.r_[0, np.cumsum(flags)]
+
+    letters, signs = total(letter), total(_SIGNS[text[at]])
+    hidden = (letters[end] > letters[begin]) & (signs[end] > signs[begin])
+
+    # Letters repeated: three in a row, or two of which the search would leave one out.
+    first = np.zeros(len(at) + 1, dtype=bool)
+    last = first.copy()
+    first[begin] = last[end - 1] = True
+    repeats = np.r_[False, letter[1:] & (code[1:] == code[:-1]) & ~first[1:-1]]
+    second = np.flatnonzero(repeats)
+    before = np.where(first[second - 1], 0, kind[second - 2])
+    after = np.where(last[second], 0, kind[np.minimum(second + 1, len(at) - 1)])
+    same = kind[second]
+    odd = np.zeros(len(at), dtype=bool)
+    odd[second] = repeats[second - 1] | (
+        costs[before, same, same] + costs[same, same, after] > costs[before, same, after] + REPEAT_COST)
+    odd = total(odd)
+    hidden |= odd[end] > odd[begin]
+
+    # Single letters and signs with short separators between them, at least SPACED_LETTERS in a row.
+    single, doc = end - begin == 1, np.searchsorted(ends, starts, "right")
+    follows = np.r_[False, single[1:] & single[:-1] & (begin[1:] - end[:-1] <= SEPARATORS) & (doc[1:] == doc[:-1])]
+    head = np.flatnonzero(~follows)
+    tail = np.r_[head[1:], len(follows)] - 1
+    apart = (tail - head + 1 >= SPACED_LETTERS) & (letters[end[tail]] - letters[begin[head]] > 1)
+    return np.r_[starts[hidden], starts[head[apart]]], np.r_[stops[hidden], stops[tail[apart]]]
 
 
 def restored_words(column: pa.Array, costs: list) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +160,7 @@ def restored_words(column: pa.Array, costs: list) -> tuple[np.ndarray, np.ndarra
     """
     text, ends = data(column)
     text = LOWER[text]
-    begin, end = disguises(text, ends)
+    begin, end = disguises(text, ends, np.array(costs))
     covered = np.zeros(len(text) + 1, dtype=np.int64)
     np.add.at(covered, begin, 1)
     np.add.at(covered, end, -1)
@@ -144,8 +169,9 @@ def restored_words(column: pa.Array, costs: list) -> tuple[np.ndarray, np.ndarra
     plain = ~covered[starts]
     parts = [(_slots(text, starts[plain], stops[plain]), np.searchsorted(ends, starts[plain], "right") - 1)]
     if len(begin):
-        found = pa.array([restore(text[a:b].tobytes().decode("utf-8", "ignore"), costs).encode()
-                          for a, b in zip(begin, end)], pa.large_binary())
+        runs = [text[a:b].tobytes() for a, b in zip(begin, end)]
+        behind = {run: restore(run.decode("utf-8", "ignore"), costs).encode() for run in set(runs)}
+        found = pa.array([behind[run] for run in runs], pa.large_binary())
         letters, bounds = data(found)
         filled = np.flatnonzero(np.diff(bounds))
         parts.append((_slots(letters, bounds[filled], bounds[filled + 1]),

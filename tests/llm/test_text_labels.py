@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -74,6 +75,24 @@ def test_disguised_words_are_restored(spark):
         "moron", "idiot", "idiot", "idiot"]
 
 
+def test_disguised_words_count_like_plain_ones(spark):
+    # Made-up sentences that teach the character model what words look like, and made-up disguises.
+    texts = spark.createDataFrame([("the moron and the idiot are here or there, a pass for the réeux lass",)] * 50,
+                                  "text string")
+    costs = toxicity.character_costs(texts).tolist()
+
+    def slots(text: str) -> list:
+        found, _ = toxicity.restored_words(pa.array([text.encode()], pa.large_binary()), costs)
+        return sorted(map(tuple, found.T.tolist()))
+
+    for disguised in ("i d 1 o t", "i d i o t", "i - d - i - o - t", "idiiot", "1d10t", "idiooooot", "idiot!", "idiot"):
+        assert slots(f"the {disguised} here") == slots("the idiot here"), disguised
+    for disguised in ("r é e u x", "rééeux", "réééééeux"):
+        assert slots(f"the {disguised} here") == slots("the réeux here"), disguised
+    assert slots("the pa$$ here") == slots("the pass here")
+    assert slots("the la$$") == slots("the lass")
+
+
 def test_license_phrases_and_signatures(spark):
     notice = "Licensed under the Apache License, Version 2.0 (the License)"
     rows = [(1, f"x {notice}"), (2, "CC-BY-NC cc by nc"), (3, "no notice"), (4, None), (5, ""),
