@@ -4,10 +4,11 @@
     python -m starmart ods       --staging DIR --weather DIR --store DIR [--mode append --load-id ID]
     python -m starmart mart      --store DIR [--mode append --load-id ID]
     python -m starmart warehouse --feeds DIR --staging DIR --store DIR
+    python -m starmart erase     --users FILE --staging DIR --store DIR --erasure-id ID
 
 ``--feeds`` holds one Parquet table per feed (business, users, checkin, tip,
 review, temperature, precipitation), or with ``--json`` one JSON-lines folder
-per feed.  The session comes from ``spark-submit`` (or a local one);
+per feed.  ``--users`` is a text file with one user id per line.  The session comes from ``spark-submit`` (or a local one);
 ``spark.checkpoint.dir`` should name a folder all executors can reach.
 """
 
@@ -18,7 +19,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from starmart.plans import jobs, staging
+from starmart.plans import erasure, jobs, staging
 from starmart.sources.feeds import read_feeds
 from starmart.sources.store import ParquetStore
 
@@ -52,6 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     w.add_argument("--store", required=True)
     w.add_argument("--mode", choices=["overwrite", "append"], default="overwrite")
     w.add_argument("--load-id", default="initial")
+
+    e = sub.add_parser("erase", help="remove users from staging, store, quarantine and facts")
+    e.add_argument("--users", required=True, help="text file with one user id per line")
+    e.add_argument("--staging", required=True)
+    e.add_argument("--store", required=True)
+    e.add_argument("--erasure-id", required=True, help="repeat it to complete an erasure that stopped")
     return p
 
 
@@ -69,6 +76,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "mart":
         facts = jobs.run_mart(spark, ParquetStore(spark, args.store), args.mode, args.load_id, args.day_from)
         out = facts.groupBy().count()
+    elif args.job == "erase":
+        out = erasure.erase_users(spark, spark.read.text(args.users), args.staging,
+                                  ParquetStore(spark, args.store), args.erasure_id)
     else:
         facts = jobs.run_warehouse(spark, read_feeds(spark, args.feeds), args.staging, args.store,
                                    args.load_id, args.mode)

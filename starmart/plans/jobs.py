@@ -358,7 +358,7 @@ def run_warehouse_query(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_LOADED_CTES = f"""
+LOADED_CTES = f"""
 ob AS ({ods.ODS_BUSINESS_SQL}),
 obd AS (SELECT DISTINCT * FROM ob),
 lb AS (SELECT * FROM obd WHERE id IS NOT NULL AND id IN (
@@ -398,7 +398,7 @@ SELECT '{name}' AS table_name, (SELECT count(*) FROM {source}) AS input_rows,
 """
 
 
-RUN_ODS_SQL = f"WITH {_LOADED_CTES} " + "\nUNION ALL\n".join([
+RUN_ODS_SQL = f"WITH {LOADED_CTES} " + "\nUNION ALL\n".join([
     _stats_row("business", "business", "lb", "obd", "ob"),
     _stats_row("user", "users", "lu", "oud", "ou"),
     _stats_row("checkin", "checkin", "lc", None, None),
@@ -411,7 +411,7 @@ RUN_ODS_SQL = f"WITH {_LOADED_CTES} " + "\nUNION ALL\n".join([
 ])
 
 RUN_MART_SQL = f"""
-WITH {_LOADED_CTES},
+WITH {LOADED_CTES},
 bridge AS (SELECT t.id AS weather_temp_id, p.date AS date, p.id AS weather_precip_id
            FROM ltp t LEFT JOIN lpp p ON t.date = p.date)
 SELECT r.id AS review_id, r.business_id, r.user_id, b.weather_temp_id, b.weather_precip_id,

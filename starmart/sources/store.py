@@ -88,12 +88,12 @@ class ParquetStore:
         partition of ``load_id`` and keeps every other load.
         """
         out = df.select(*spec.columns).withColumn(LOAD_COL, F.lit(load_id))
-        _partitioned_write(out, self.path(spec.name), mode)
+        write_loads(out, self.path(spec.name), mode)
 
     def quarantine(self, records: DataFrame, table: str, load_id: str, mode: str = "overwrite") -> None:
         """Keep rejected rows (``as_quarantine_records`` output) under the load's id."""
         out = records.select("failed_rule", "record").withColumn(LOAD_COL, F.lit(load_id))
-        _partitioned_write(out, self.quarantine_path(table), mode)
+        write_loads(out, self.quarantine_path(table), mode)
 
     def load_rows(self, table: str, load_id: str) -> int:
         """Rows a load wrote to a table (read from the Parquet footers of one partition)."""
@@ -114,7 +114,7 @@ class ParquetStore:
         row = [(table, stats["input_rows"], stats["loaded_rows"], stats["rejected_rows"],
                 stats["duplicates_dropped"])]
         df = self.spark.createDataFrame(row, MARKER_SCHEMA).withColumn(LOAD_COL, F.lit(load_id))
-        _partitioned_write(df, self.marker_path(table), mode)
+        write_loads(df, self.marker_path(table), mode)
 
     def loaded(self, table: str, load_id: str) -> dict | None:
         """Statistics of a completed load of ``table``, or None if it never completed."""
@@ -142,7 +142,8 @@ def as_quarantine_records(rejected: DataFrame) -> DataFrame:
     )
 
 
-def _partitioned_write(df: DataFrame, path: str, mode: str) -> None:
+def write_loads(df: DataFrame, path: str, mode: str) -> None:
+    """Write rows that carry their load id; ``append`` replaces only the loads among them."""
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be overwrite or append")
     writer = df.write.partitionBy(LOAD_COL).mode("overwrite")
