@@ -1,8 +1,8 @@
-"""Signatures of licenses: ``label | keyword | pattern``, from the most to the least specific.
+"""Signatures of licenses: ``label | keywords | pattern``, from the most to the least specific.
 
 Patterns run over a text's lower-case words joined by single spaces, so
-"version 2.0" reads "version 2 0".  A rule is tried only where its keyword
-occurs.
+"version 2.0" reads "version 2 0".  A rule is tried only where one of its
+keywords, separated by commas, occurs.
 """
 
 RULES = r"""
@@ -22,7 +22,7 @@ apache-2 | apache | (the )?apache( software)? license( version)? v?2( 0)?
 apache-2 | apache 2 | spdx license identifier apache 2 0|\bapache 2( 0)? licen[sc]ed?
 apache-1.1 | apache | (the )?apache( software)? license( version)? 1 1|spdx license identifier apache 1 1
 apache-1.0 | apache | (the )?apache( software)? license( version)? 1 0|spdx license identifier apache 1 0
-agpl-3.0-only | affero | gnu affero general public license version 3( of the license)? only|agpl 3 0 only
+agpl-3.0-only | affero, agpl | gnu affero general public license version 3( of the license)? only|agpl 3 0 only
 agpl-3.0-or-later | affero | gnu affero general public license.{0,120}version 3( of the license)? or( at your option)? any later version
 agpl-3.0-or-later | agpl | spdx license identifier agpl 3 0 or later
 agpl-3.0 | affero | gnu affero general public license( v3| version 3( 0)?)?
@@ -79,6 +79,7 @@ cecill-2.1 | cecill | cecill( free software)?( license)?( agreement)?( version|
 cecill-b | cecill b | \bcecill b\b
 cecill-c | cecill c | \bcecill c\b
 cecill | cecill | \bcecill\b
+nposl-3.0 | non profit open | non profit open software license
 osl-3.0 | open software license | open software license( version| v)? ?3( 0)?
 osl-2.1 | open software license | open software license( version| v)? ?2 1
 osl | open software license | open software license
@@ -105,19 +106,19 @@ ssleay | ssleay | original ssleay license
 openldap | openldap public | openldap public license( version| v)?( 2 8)?
 postgresql | postgresql license | postgresql license( tpl)?
 sleepycat | sleepycat | sleepycat( public)? license
-tcl | tcl license | tcl( tk)? license
+tcl | tcl | tcl( tk)? license
 vim | vim license | vim license
 x11 | x11 license | (mit )?x11 license
 xfree86-1.1 | xfree86 | xfree86 license( 1 1)?
-curl | curl license | curl license|spdx license identifier curl
-libpng | libpng | libpng license|png reference library license
+curl | curl | curl license|spdx license identifier curl
+libpng | libpng, png reference | libpng license|png reference library license
 libtiff | libtiff | libtiff license
 ijg | independent jpeg | independent jpeg group( s)?( software| license)
 info-zip | info zip | info zip license
 bzip2 | bzip2 license | bzip2( and libbzip2)? license
 ftl | freetype | freetype( project)? license
 icu | icu license | icu license
-unicode | unicode license | unicode( inc)? license( agreement)?( v3)?
+unicode | unicode | unicode( inc)? license( agreement)?( v3)?
 ofl-1.1 | open font license | (sil )?open font license( version| v)?( 1 1)?
 ofl-1.1 | ofl 1 | \bofl 1 1\b
 ubuntu-font-1.0 | ubuntu font | ubuntu font licen[sc]e
@@ -140,7 +141,7 @@ watcom-1.0 | sybase open watcom | sybase open watcom public license
 interbase-1.0 | interbase public | interbase public license
 erlpl-1.1 | erlang public | erlang public license
 motosoto | motosoto | motosoto open source license
-ncsa | ncsa | university of illinois( ncsa)? open source license|(the )?ncsa( open source)? license
+ncsa | ncsa, university of illinois | university of illinois( ncsa)? open source license|(the )?ncsa( open source)? license
 ecl-2.0 | educational community | educational community license( version| v)?( 2( 0)?)?
 upl-1.0 | universal permissive | universal permissive license( version| v)?( 1( 0)?)?
 rpl-1.5 | reciprocal public | reciprocal public license( version| v)?( 1 5)?
@@ -149,10 +150,9 @@ sgi-b-2.0 | sgi free software | sgi free software license b( version 2 0)?
 simpl-2.0 | simple public license | simple public license( 2 0)?
 beerware | beer | beer ware license|you can buy me a beer in return
 json | good not evil | the software shall be used for good not evil
-jasper | jasper license | jasper( license)? version 2 0
+jasper | jasper | jasper( license)? version 2 0
 hpnd | historical permission | historical permission notice and disclaimer
 naumen | naumen public | naumen public license
-nposl-3.0 | non profit open | non profit open software license
 oclc-2.0 | oclc research | oclc research public license
 oset-pl-2.1 | oset | oset( foundation)? public license
 lucent-1.02 | lucent public | lucent public license
@@ -179,7 +179,7 @@ zlib | zlib | zlib( libpng)? license
 isc | isc license | (the )?isc license
 bsd-4-clause | bsd | (4 clause|four clause|original) bsd license|bsd 4 clause
 bsd-3-clause | bsd | (3 clause|three clause|new|modified|revised) bsd license|bsd 3 clause
-bsd-2-clause | bsd | (2 clause|two clause|simplified|freebsd) (bsd )?license|bsd 2 clause
+bsd-2-clause | bsd | (2 clause|two clause|simplified) bsd license|freebsd license|bsd 2 clause
 0bsd | bsd | (0 clause|zero clause) bsd|\b0bsd\b
 bsd | bsd | (under (the |a )?)?bsd( style)? licen[sc]ed?
 mit-0 | mit | mit no attribution|spdx license identifier mit 0
@@ -204,14 +204,14 @@ odbl-1.0 | open database | open database license( odbl)?( version| v)?( 1( 0)?)?
 odc-by-1.0 | open data commons | open data commons attribution license
 pddl-1.0 | public domain dedication | public domain dedication and licen[sc]e
 ogl-uk-3.0 | open government | open government licen[sc]e( for public sector information)?( version| v)?( [123]( 0)?)?
-etalab-2.0 | etalab | licence ouverte( open licence)?|etalab( open licen[sc]e)?( 2 0)?
+etalab-2.0 | etalab, licence ouverte | licence ouverte( open licence)?|etalab( open licen[sc]e)?( 2 0)?
 dl-de-by-2.0 | datenlizenz | datenlizenz deutschland( namensnennung)?( version)?( 2 0)?
 cdla-permissive | community data license | community data license agreement permissive( version)?( [12] 0)?
 cdla-sharing | community data license | community data license agreement sharing( version)?( 1 0)?
-openrail | openrail | (bigscience |creativeml )?open ?rail( [ms])?( license)?
+openrail | openrail, open rail | (bigscience |creativeml )?open ?rail( [ms])?( license)?
 llama-community | llama | llama [234]( [0-9])? community license( agreement)?
 gemma | gemma terms | gemma terms of use
-free-art-1.3 | free art | free art license( 1 3)?|licence art libre
+free-art-1.3 | free art, licence art | free art license( 1 3)?|licence art libre
 against-drm | against drm | against drm license
 open-game-1.0a | open game | open game license( version| v)?( 1 0a)?
 public-domain | public domain | (released|placed|dedicated|is) (in|into|to) the public domain

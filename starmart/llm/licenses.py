@@ -1,9 +1,9 @@
 """License notices in texts, found by ordered signature rules.
 
 A text is read as lower-case words.  A scan for the rules' keywords decides
-which patterns are tried on it at all.  Every match is an interval of words;
-an interval inside one that an earlier rule or a longer match has taken is
-dropped, so "Apache License 2.0" is not reported beside the notice around it.
+which patterns are tried on it at all.  Every match is an interval of words.  Rules
+stand from the most to the least specific, and a match that overlaps one of an
+earlier rule is dropped, so "Apache License 2.0" is not reported beside the notice around it.
 Three base phrases are always reported, whatever overlaps them.
 
 Null and empty texts have no words, no labels and score 0.  Repeated rows get
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,14 +41,29 @@ class Detection(NamedTuple):
     label: str
 
 
+def _whole_words(pattern: str) -> re.Pattern:
+    """The pattern between words; only a space separates them, other white space is part of a word."""
+    return re.compile(rf"(?<![^ ]){pattern}(?![^ ])")
+
+
+def _intervals(pattern: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """First word and the word after the last of every match."""
+    at = word = 0
+    for match in pattern.finditer(text):
+        word += text.count(" ", at, match.start())
+        at = match.start()
+        yield word, word + match[0].count(" ") + 1
+
+
 @functools.cache
 def _rules() -> tuple[list[tuple[str, re.Pattern]], ahocorasick.Automaton]:
     """The rules in order, and an automaton that gives the numbers of the rules behind each keyword."""
     rules, keywords = [], {phrase: [] for phrase in BASE}
     for number, line in enumerate(RULES.strip().splitlines()):
-        label, keyword, pattern = (part.strip() for part in line.split(" | ", 2))
-        rules.append((label, re.compile(rf"(?<!\S)(?:{pattern})(?!\S)")))
-        keywords.setdefault(keyword, []).append(number)
+        label, gates, pattern = (part.strip() for part in line.split(" | ", 2))
+        rules.append((label, _whole_words(rf"(?:{pattern})")))
+        for keyword in gates.split(", "):
+            keywords.setdefault(keyword, []).append(number)
     automaton = ahocorasick.Automaton()
     for keyword, numbers in keywords.items():
         automaton.add_word(keyword, numbers)
@@ -61,33 +77,23 @@ def joined_words(text: bytes) -> str:
 
 
 def base_phrases(text: str) -> list[Detection]:
-    """All places of the base phrases in joined words."""
-    found = []
-    for phrase, label in BASE.items():
-        for match in re.finditer(rf"(?<!\S)(?={phrase}(?!\S))", text):
-            start = text.count(" ", 0, match.start())
-            found.append(Detection(start, start + phrase.count(" ") + 1, -1, label))
-    return found
+    """All places of the base phrases in joined words, overlapping ones as well."""
+    return [Detection(start, start + phrase.count(" ") + 1, -1, label) for phrase, label in BASE.items()
+            for start, _ in _intervals(re.compile(rf"(?<![^ ])(?={phrase}(?![^ ]))"), text)]
 
 
 def signatures(text: str) -> list[Detection]:
-    """Matches of the rules in joined words that lie in no other match of more weight."""
+    """Matches of the rules in joined words that overlap no match of an earlier rule, by place."""
     rules, automaton = _rules()
-    tried = sorted({number for _, numbers in automaton.iter(text) for number in numbers})
-    found = []
-    for number in tried:
-        label, pattern = rules[number]
-        for match in pattern.finditer(text):
-            start = text.count(" ", 0, match.start())
-            found.append(Detection(start, start + match[0].count(" ") + 1, number, label))
-    # Wide intervals first, then rules in order: what is left is inside nothing before it.
-    found.sort(key=lambda d: (d.start, -d.stop, d.rule))
     kept: list[Detection] = []
-    reach = -1
-    for detection in found:
-        if detection.stop > reach:
-            kept.append(detection)
-            reach = detection.stop
+    for number in sorted({number for _, numbers in automaton.iter(text) for number in numbers}):
+        label, pattern = rules[number]
+        free = []
+        for start, stop in _intervals(pattern, text):
+            after = bisect_right(kept, start, key=lambda d: d.start)
+            if (not after or kept[after - 1].stop <= start) and (after == len(kept) or kept[after].start >= stop):
+                free.append(Detection(start, stop, number, label))
+        kept = sorted(kept + free) if free else kept
     return kept
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -13,6 +14,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from starmart.llm import language, licenses, quality, toxicity
+from starmart.llm.license_rules import RULES
 
 
 def text_of(draw: random.Random, letters: str, n: int) -> str:
@@ -106,9 +108,67 @@ def test_license_phrases_and_signatures(spark):
     assert licenses.scan(docs).where("labels <> '' and not (score between 0.5 and 1)").count() == 0
 
 
-def test_narrow_matches_inside_wide_ones_are_dropped():
-    found = licenses.signatures(licenses.joined_words(b"Licensed under the Apache License, Version 2.0, MIT License"))
-    assert [(d.start, d.stop, d.label) for d in found] == [(0, 8, "apache-2"), (8, 10, "mit")]
+def test_earlier_rules_win_where_matches_overlap():
+    def found(text: str) -> list[tuple]:
+        return [(d.start, d.stop, d.label) for d in licenses.signatures(licenses.joined_words(text.encode()))]
+
+    assert found("Licensed under the Apache License, Version 2.0, MIT License") == [(0, 8, "apache-2"), (8, 10, "mit")]
+    # Made-up shortenings of notices: the clause of the specific rule comes before that of the general one.
+    bsd = "Redistribution and use in source and binary forms. {}Neither the name of the owner."
+    assert found(bsd.format("All advertising materials mentioning features. "))[0][2] == "bsd-4-clause"
+    assert found(bsd.format(""))[0][2] == "bsd-3-clause"
+    long = found("mit license, " * 50_000)
+    assert len(long) == 50_000 and long[-1] == (99_998, 100_000, "mit")
+
+
+def variants(pattern) -> list[str]:
+    """A text for every way through a parsed pattern of literals, choices and optional parts."""
+    parts = []
+    for kind, value in pattern:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts.append([chr(value)])
+        elif kind == "IN":
+            parts.append([chr(v if str(k) == "LITERAL" else v[0]) for k, v in value])
+        elif kind == "BRANCH":
+            parts.append([text for branch in value[1] for text in variants(branch)])
+        elif kind == "SUBPATTERN":
+            parts.append(variants(value[3]))
+        elif kind == "MAX_REPEAT":
+            parts.append([""] * (value[0] == 0) + variants(value[2]) * (value[1] == 1))
+        else:
+            assert kind in ("ANY", "AT"), kind
+            parts.append(["x" if kind == "ANY" else ""])
+    return ["".join(p) for p in itertools.product(*parts)]
+
+
+def test_every_variant_of_every_rule_is_found():
+    for number, line in enumerate(RULES.strip().splitlines()):
+        examples = [e.strip() for e in variants(re._parser.parse(line.split(" | ", 2)[2].strip()))]
+        found = [licenses.signatures(e) for e in examples]
+        assert all(found), (line, [e for e, f in zip(examples, found) if not f])
+        assert any(d.rule == number for f in found for d in f), line
+
+
+def test_base_phrases_equal_brute_force(spark):
+    draw = random.Random(6)
+    pieces = ["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "under the mit license",
+              "Apache-License, version 2", "CC BY-NC"]
+    gaps = [" ", " ", " ", "-", "\n", "\u00a0", "\u3000", "\u2028", "\x1f", "_", "é", ""]
+    texts = ["".join(draw.choice(pieces) + draw.choice(gaps) for _ in range(draw.randrange(1, 40))) for _ in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hits = 0
+    for row in licenses.scan(docs).collect():
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), texts[row.doc_id])
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
+        places = [(i, label) for phrase, label in licenses.BASE.items() for i in range(len(words))
+                  if words[i:i + phrase.count(" ") + 1] == phrase.split()]
+        hits += len(places)
+        starts = [i for i, _ in places]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
+            len(words), len(places), min(starts, default=None), max(starts, default=None),
+            ",".join(sorted({label for _, label in places})))
+    assert hits > 300
 
 
 def reference_counts(text: str | None) -> tuple:
