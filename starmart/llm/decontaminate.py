@@ -2,7 +2,8 @@
 
 A spaced seed is a fixed mask over consecutive words: it hashes five of them
 and ignores the rest, so a hit survives a changed word at an ignored place.
-Seeds of the documents are joined with seeds of the benchmark; around each hit
+Items shorter than a window are sown with seeds of four words too, as fewer of theirs are left
+when one changes.  Seeds of the documents are joined with seeds of the benchmark; around each hit
 the two word sequences are laid side by side, and the hit counts if some
 stretch of ``window`` words agrees in at least ``similarity`` of them.  An item
 shorter than that is compared as a whole.
@@ -27,11 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import ALPHANUMERIC, LOWER, Hasher, data, mix, slices, words
-from starmart.session import materialize
+from starmart.session import broadcast_if_small, materialize
 
 # Five words are compared (1), up to two between them are ignored (0).  With two changed words among
-# twelve at any places, at least one of the last two still fits; the first finds items of five words.
+# twelve at any places, at least one of these still fits.
 MASKS = ("11111", "101111", "1110011")
+# The same for shorter items, from five words on, with as many changed as the similarity allows.
+SHORT_MASKS = ("1111", "10111", "11011", "11101")
+LEAST_WORDS = 5
 WINDOW = 12
 SIMILARITY = 0.8
 
@@ -66,10 +70,13 @@ def seeds(texts: DataFrame, window: int = WINDOW, tables: list[np.ndarray] | Non
             starts, stops = words(text, ends, ALPHANUMERIC)
             hashes = Hasher(text)(starts, stops)
             doc = np.searchsorted(ends, starts, "right") - 1
+            length = np.bincount(doc, minlength=1)[doc]
             places, found = [], []
-            for mask in MASKS:
+            for mask in (*MASKS, *SHORT_MASKS):
                 seed = _seed_hashes(hashes, mask)
-                fits = doc[:len(seed)] == doc[len(mask) - 1:]
+                fits = doc[:len(seed)] == doc[len(doc) - len(seed):]
+                if mask in SHORT_MASKS and not held:
+                    fits &= (length[:len(seed)] >= LEAST_WORDS) & (length[:len(seed)] < window)
                 if held:
                     for k, table in enumerate(held.value):
                         fits[fits] = table[_slot(seed[fits], k)]
@@ -142,10 +149,15 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, simila
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a passage of ``benchmark``; all columns stay as they are."""
-    found = overlaps(docs, benchmark).select(F.col("doc_id").alias("found")).distinct()
+    """``docs`` without those that hold a passage of ``benchmark``; all columns stay as they are.
+
+    Rows are told apart by id and text, so one that leaks takes no other with its id along.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = overlaps(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("found"))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    return docs.select(row).join(found, F.col("row.doc_id").eqNullSafe(F.col("found")), "left_anti").select("row.*")
+    leaks = broadcast_if_small(materialize(found.distinct()))
+    return docs.select(row, key.alias("key")).join(leaks, F.col("key") == F.col("found"), "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -21,19 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.texts import LOWER, data, slices
+from starmart.llm.texts import LOWER, data, parts, slices
 from starmart.session import broadcast_if_small, materialize
 
 GRAM_LENGTHS = (2, 3)
 GRAM_BITS = 13
 WINDOW_BYTES = 1024
 
-# The sample behind the model: documents for each language, windows and landmarks in all.
+# The sample behind the model: documents for each language; windows in all, shared out equally, but
+# for each language at least a few; landmarks in all.
 SAMPLE_DOCUMENTS = 600
 SAMPLE_WINDOWS = 4000
+LEAST_WINDOWS = 20
 LANDMARKS = 500
 RIDGE = 1e-3
 
@@ -66,14 +68,19 @@ def _unit(present: np.ndarray) -> np.ndarray:
 
 
 def fit(present: np.ndarray, language: np.ndarray, names: list[str]) -> np.ndarray:
-    """One column of weights over n-grams for each language, by ridge regression on Nyström features."""
+    """One column of weights over n-grams for each language, by ridge regression on Nyström features.
+
+    The first rows are the landmarks.  Languages weigh the same, however many windows they have.
+    """
     rows = _unit(present)
-    landmarks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
+    landmarks = rows[:LANDMARKS]
     kernel = (rows @ landmarks.T).astype(np.float64)
     among = (landmarks @ landmarks.T).astype(np.float64)
-    target = np.where(language[:, None] == np.array(names), 1.0, -1.0)
-    left = kernel.T @ kernel + RIDGE * len(rows) * (among + 1e-6 * np.eye(len(among)))
-    return (landmarks.T @ np.linalg.solve(left, kernel.T @ target)).astype(np.float32)
+    own = language[:, None] == np.array(names)
+    weight = (own / own.sum(axis=0)).sum(axis=1) * len(rows) / len(names)
+    weighed = (kernel * weight[:, None]).T
+    left = weighed @ kernel + RIDGE * len(rows) * (among + 1e-6 * np.eye(len(among)))
+    return (landmarks.T @ np.linalg.solve(left, weighed @ np.where(own, 1.0, -1.0))).astype(np.float32)
 
 
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
@@ -85,13 +92,16 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, column in slices(batches):
-            present, doc = windows(*data(column))
-            packed = [row.tobytes() for row in np.packbits(present.astype(bool), axis=1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc)), pa.array(packed, pa.binary())], ["lang", "grams"])
-
-    found = sample.select("lang", "text").mapInArrow(of, "lang string, grams binary").orderBy(
-        F.xxhash64("grams"), "lang").limit(SAMPLE_WINDOWS).collect()
+            for text, ends in parts(*data(column)):
+                present, doc = windows(text, ends)
+                packed = [row.tobytes() for row in np.packbits(present.astype(bool), axis=1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(doc)), pa.array(packed, pa.binary())], ["lang", "grams"])
+
+    share = max(LEAST_WINDOWS, SAMPLE_WINDOWS // max(1, sizes.count()))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("grams")))
+    found = (sample.select("lang", "text").mapInArrow(of, "lang string, grams binary").withColumn("place", place)
+             .where(F.col("place") <= share).orderBy("place", "lang").collect())
     names = sorted({row.lang for row in found})
     present = np.unpackbits(np.frombuffer(b"".join(bytes(row.grams) for row in found), np.uint8))
     present = present.reshape(len(found), 1 << GRAM_BITS).astype(np.float32)
@@ -106,10 +116,13 @@ def predict(docs: DataFrame, names: list[str], weights: np.ndarray) -> DataFrame
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, columns = model.value
         for batch, texts in slices(batches):
-            present, doc = windows(*data(texts))
-            values = _unit(present) @ columns
-            sums = np.stack([np.bincount(doc, column, len(texts)) for column in values.T], axis=1)
-            means = sums / np.maximum(np.bincount(doc, minlength=len(texts)), 1)[:, None]
+            sums, counts = np.zeros((len(texts), columns.shape[1])), np.zeros(len(texts))
+            for text, ends in parts(*data(texts)):
+                present, doc = windows(text, ends)
+                values = _unit(present) @ columns
+                sums += np.stack([np.bincount(doc, column, len(texts)) for column in values.T], axis=1)
+                counts += np.bincount(doc, minlength=len(texts))
+            means = sums / np.maximum(counts, 1)[:, None]
             lettered = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
             best = np.where(lettered, means.argmax(axis=1), len(known) - 1)
             score = np.where(lettered, np.clip((1 + means.max(axis=1)) / 2, 0, 1), 0.0)

@@ -60,6 +60,13 @@ def data(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(buffer, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def parts(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A slice's bytes and offsets in parts of at most SLICE_BYTES; only one long text gives several."""
+    for at in range(0, max(len(text), 1), SLICE_BYTES):
+        to = min(at + SLICE_BYTES, len(text))
+        yield text[at:to], np.clip(ends, at, to) - at
+
+
 def words(text: np.ndarray, ends: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(starts, stops) of the maximal runs of ``members`` bytes; no word spans two texts."""
     inside = np.zeros(len(text) + 2, dtype=bool)

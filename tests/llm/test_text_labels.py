@@ -95,6 +95,19 @@ def test_disguised_words_count_like_plain_ones(spark):
     assert slots("the la$$") == slots("the lass")
 
 
+def test_rare_languages_and_long_texts(spark):
+    draw = random.Random(4)
+    # Made-up languages: long texts of one fill the sample, another has two short ones.
+    rows = [("xx", text_of(draw, "abcdefgh", 20_000)) for _ in range(40)] + [
+        ("zz", text_of(draw, "rstuvwxyz", 30)) for _ in range(2)]
+    names, weights = language.train(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                                          "doc_id long, lang string, text string"))
+    assert names == ["xx", "zz"]
+    long = text_of(draw, "rstuvwxyz", 1_000_000)
+    docs = spark.createDataFrame([(1, long), (2, long[:500]), (3, rows[0][1] * 40)], "doc_id long, text string")
+    assert [r.lang_pred for r in language.predict(docs, names, weights).orderBy("doc_id").collect()] == ["zz", "zz", "xx"]
+
+
 def test_license_phrases_and_signatures(spark):
     notice = "Licensed under the Apache License, Version 2.0 (the License)"
     rows = [(1, f"x {notice}"), (2, "CC-BY-NC cc by nc"), (3, "no notice"), (4, None), (5, ""),

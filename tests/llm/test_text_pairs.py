@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -89,6 +91,37 @@ def test_one_row_of_each_group_stays(docs):
     assert simhash.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_a_seed_fits_wherever_words_changed():
+    """All places of as many changed words as the similarity allows, in items of every length."""
+    for size in range(decontaminate.LEAST_WORDS, decontaminate.WINDOW + 1):
+        masks = decontaminate.MASKS + decontaminate.SHORT_MASKS * (size < decontaminate.WINDOW)
+        changes = size - math.ceil(decontaminate.SIMILARITY * size - 1e-9)
+        for changed in itertools.combinations(range(size), changes):
+            assert any(all(at + k not in changed for k, used in enumerate(mask) if used == "1")
+                       for mask in masks for at in range(size - len(mask) + 1)), (size, changed)
+
+
+def test_short_items_are_found_with_a_changed_word(spark):
+    items = [prose(3000 + size, size) for size in range(5, 12)]
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    around, rows = prose(8, 40), []
+    for k, item in enumerate(items):
+        for place in range(len(item)):
+            rows.append((k, " ".join([*around, *item[:place], "other", *item[place + 1:], *around])))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontaminate.overlaps(docs, benchmark).collect()}
+    assert got == {(i, k) for i, (k, _) in enumerate(rows)}
+
+
+def test_leaks_go_by_row(spark):
+    item, clean = " ".join(prose(4000, 20)), " ".join(prose(9, 50))
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(i, text, 0) for i in (None, 7) for text in (item, item, clean, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, found int")
+    kept = decontaminate.without_benchmark(docs, benchmark).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for r in rows if r[1] != item)
+
+
 def test_changed_passages_are_found(spark):
     items = [prose(1000 + k, 30) for k in range(5)] + [prose(2000, 6), prose(2001, 3)]
     benchmark = spark.createDataFrame(
