@@ -194,26 +194,34 @@ def reference_counts(text: str | None) -> tuple:
             len(lines) - len(set(lines)), len(repeated))
 
 
+def vocabularies() -> list[str]:
+    return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in quality.VOCABULARIES]
+
+
+def test_long_white_space_is_tokenised(spark):
+    texts = ["word" + " " * 2_000_000 + "word", "\n" * 300_000, "a  b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("xx"))
+    assert [r.n_words for r in quality.measures(docs, vocabularies()).orderBy("doc_id").collect()] == [2, 0, 2]
+
+
 def test_quality_counts_and_bands(spark, docs):
     noisy = [(1000 + k, " ".join(["%%#&"] * 3 + [f"{k}{j}$&#" for j in range(80)]), "xx", 0) for k in range(5)]
     more = [(2000, "a b c a b c\nsame\nsame\n \n \n", None, 0), *((*r, None, 0) for r in ODD)]
     rows = docs.unionByName(spark.createDataFrame(noisy + more, docs.schema))
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    found = quality.judged(rows, vocabulary).collect()
+    found = quality.judged(rows, vocabularies()).collect()
     counts = sorted((r.doc_id or -1, *(r[c] for c in quality.COUNTS)) for r in found)
     assert counts == sorted((r.doc_id or -1, *reference_counts(r.text)) for r in rows.collect())
     kept = {r.doc_id for r in found if r.kept}
     assert len(kept & set(range(400))) >= 396
     assert not kept & {r[0] for r in noisy + more}
-    assert quality.judged(rows.limit(0), vocabulary).count() == 0
+    assert quality.judged(rows.limit(0), vocabularies()).count() == 0
 
 
 def test_quality_bands_part_junk_from_clean_texts(spark):
     root = data_dir("sf0.1")
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     # The widths were chosen on the labels of even checksums; these are the others.
     labels = spark.read.parquet(f"{root}/labels.parquet").where("crc32(cast(doc_id as string)) % 2 = 1")
-    found = quality.judged(spark.read.parquet(f"{root}/documents.parquet").repartition(8), vocabulary)
+    found = quality.judged(spark.read.parquet(f"{root}/documents.parquet").repartition(8), vocabularies())
     counts = found.where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(
         F.count("*").alias("n"), F.sum(F.col("kept").cast("int")).alias("kept")).collect()
     sound = {r.quality: r for r in counts}
@@ -228,6 +236,5 @@ def test_rare_languages_are_not_judged_by_others(spark):
     rare += [(-101 - k, text_of(draw, "àèìòùâêîôûäëïöü", 400), "ww") for k in range(20)]
     common = spark.read.parquet(f"{data_dir()}/documents.parquet").where("lang = 'en'").select("doc_id", "text", "lang")
     rows = common.unionByName(spark.createDataFrame(rare, common.schema)).coalesce(4)
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    kept = {r.doc_id for r in quality.judged(rows, vocabulary).where("kept").collect()}
+    kept = {r.doc_id for r in quality.judged(rows, vocabularies()).where("kept").collect()}
     assert {r[0] for r in rare} <= kept
