@@ -94,12 +94,15 @@ def _counted(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r.levels for r in rows], dtype=int).reshape(len(rows), len(LEVELS)), np.array([r["count"] for r in rows])
 
 
-def _shares(levels: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-    """For each comparison, the share of every level among pairs that have one; no level is impossible."""
+def _shares(levels: np.ndarray, weight: np.ndarray, usual: list[np.ndarray] | None = None) -> list[np.ndarray]:
+    """For each comparison, the share of every level among pairs that have one; no level is impossible.
+
+    One more pair is counted, spread like the ``usual`` shares, so that a level never seen speaks for nothing.
+    """
     found = []
     for k, size in enumerate(LEVELS.values()):
         known = levels[:, k] >= 0
-        counts = np.bincount(levels[known, k], weight[known], size) + 0.5
+        counts = np.bincount(levels[known, k], weight[known], size) + (usual[k] if usual else 1 / size)
         found.append(counts / counts.sum())
     return found
 
@@ -130,7 +133,7 @@ def same_business(business: DataFrame, likely: float = LIKELY) -> DataFrame:
     tops = np.array(list(LEVELS.values())) - 1
     chance = np.clip(np.where(levels >= 0, levels / tops, 1).min(axis=1), 0.01, 0.99)
     for _ in range(100):
-        matched, prior = _shares(levels, counts * chance), np.clip((counts * chance).sum() / counts.sum(), 0.01, 0.99)
+        matched, prior = _shares(levels, counts * chance, unrelated), np.clip((counts * chance).sum() / counts.sum(), 0.01, 0.99)
         after = 1 / (1 + np.exp(-_evidence(levels, matched, unrelated) - np.log(prior / (1 - prior))))
         done, chance = np.abs(after - chance).max() < 1e-6, after
         if done:

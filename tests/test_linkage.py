@@ -15,10 +15,10 @@ def _listings(rng: random.Random) -> tuple[list[tuple], set[tuple[str, str]]]:
     rows, true = [], set()
     words = ["Corner", "Golden", "Blue", "Lucky", "Grand", "Old", "Cafe", "Diner", "Garage", "Salon", "Books", "Pizza"]
     for i in range(300):
-        owner = "".join(rng.choices("abcdeilmnorst", k=6)).title()
+        owner, street = ("".join(rng.choices("abcdeilmnorst", k=6)).title() for _ in range(2))
         name = f"{owner} {rng.choice(words)}" if i % 25 else "Chain Coffee"
         place = (33 + rng.random(), -112 + rng.random())
-        row = (f"b{i:03}", name, f"{rng.randrange(10, 9999)} {rng.choice(words)} Street", "Tempe ", "AZ", *place, 1, "85281")
+        row = (f"b{i:03}", name, f"{rng.randrange(10, 9999)} {street} Street", "Tempe ", "AZ", *place, 1, "85281")
         rows.append(row)
         if i % 4 == 0:
             rows.append((f"a{i:03}", name.upper(), row[2][1:], "tempe", "AZ", None, None, 1, None))
