@@ -15,7 +15,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-FEED_TABLES = ("business", "users", "checkin", "tip", "review", "temperature", "precipitation", "state_weather")
+FEED_TABLES = ("business", "users", "checkin", "tip", "review", "temperature", "precipitation", "state_weather",
+               "app_review")
 
 
 def data_dir(scale: str = "sf0.01") -> str:
