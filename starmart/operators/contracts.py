@@ -16,6 +16,10 @@ from starmart.schemas import TableSpec
 from starmart.session import broadcast_if_small, materialize
 
 
+# Column that says how many equal input rows a row stands for.
+COPIES = "_copies"
+
+
 def _typed(df: DataFrame, spec: TableSpec):
     """(name, typed column, violation flag) for each spec column present in ``df``."""
     out = []
@@ -139,19 +143,20 @@ def drop_dangling(child: DataFrame, col: str, parent: DataFrame, key: str) -> tu
     return kept, rejected
 
 
-def collapse_and_check_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def collapse_and_check_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Collapse exact copies, then reject rows whose key is null or still shared.
 
-    Returns (kept, rejected, collapsed), where ``collapsed`` is the input after
-    removing exact copies.  Rows are hashed on the key once: that partitioning
-    serves both the de-duplication (the key is one of the row's columns) and
-    the per-key count.  Null keys are set aside before the shuffle, so they
-    never gather in one task.
+    Returns (kept, rejected); ``COPIES`` says how many equal rows each row
+    stands for.  Rows are hashed on the key once: that partitioning serves both
+    the grouping (the key is one of the row's columns) and the per-key count.
+    Null keys are set aside before the shuffle, so they never gather in one task.
     """
-    null_key = df.where(F.col(key).isNull()).withColumn(FAILED_RULE, F.lit(f"{key} null"))
-    collapsed_keyed = df.where(F.col(key).isNotNull()).repartition(key).dropDuplicates()
-    counted = collapsed_keyed.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    def collapsed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+    null_key = collapsed(df.where(F.col(key).isNull())).withColumn(FAILED_RULE, F.lit(f"{key} null"))
+    counted = collapsed(df.where(F.col(key).isNotNull()).repartition(key)).withColumn(
+        "_k", F.count(F.lit(1)).over(Window.partitionBy(key)))
     kept = counted.where(F.col("_k") == 1).drop("_k")
     repeated = counted.where(F.col("_k") > 1).drop("_k").withColumn(FAILED_RULE, F.lit(f"{key} repeated"))
-    collapsed = collapsed_keyed.unionByName(df.where(F.col(key).isNull()).dropDuplicates())
-    return kept, repeated.unionByName(null_key.dropDuplicates()), collapsed
+    return kept, repeated.unionByName(null_key)

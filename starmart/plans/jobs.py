@@ -10,12 +10,12 @@ the job goes on.  Parents load before their children.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.contracts import collapse_and_check_key, conform, drop_dangling
+from starmart.operators.contracts import COPIES, collapse_and_check_key, conform, drop_dangling
 from starmart.operators.keys import add_surrogate_key, max_key
 from starmart.operators.rules import FAILED_RULE
 from starmart.plans import checks, mart, ods, staging
@@ -48,6 +48,12 @@ def _reason(df: DataFrame, rule: str) -> DataFrame:
     return df.withColumn(FAILED_RULE, F.lit(rule)) if FAILED_RULE not in df.columns else df
 
 
+def _counted(rows: DataFrame, seen: Observation) -> DataFrame:
+    """``rows``, of which ``seen`` tells how many copies they stand for once they are written."""
+    copies = F.col(COPIES) - 1 if COPIES in rows.columns else F.lit(0)
+    return rows.observe(seen, F.sum(copies).alias("dropped"))
+
+
 class _Loader:
     """Loads the nine store tables of one load id, parents first."""
 
@@ -68,29 +74,25 @@ class _Loader:
         existing = self._existing(spec)
         return 1 if existing is None else max_key(existing) + 1
 
-    def _finish(self, spec, input_df: DataFrame, kept: DataFrame, rejected: list[DataFrame]) -> None:
-        """Write kept rows and the quarantine, then record the load's statistics."""
-        input_rows = input_df.count()  # also fills the input's cache (see ``run_ods``)
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.store.write(kept, spec, self.load_id, self.mode)
-        finally:
-            kept.unpersist()
-        records = [as_quarantine_records(part) for part in rejected]
-        quarantine = records[0]
-        for part in records[1:]:
-            quarantine = quarantine.unionByName(part)
+    def _finish(self, spec, input_df: DataFrame, kept: DataFrame, rejected: list[DataFrame], stored: int = 0) -> None:
+        """Write kept rows and the quarantine, then record the load's statistics.
+
+        Copies are counted by the writes themselves; ``stored`` more rows were left out as already stored.
+        """
+        written = Observation()
+        self.store.write(_counted(kept, written), spec, self.load_id, self.mode)
+        quarantined = [Observation() for _ in rejected]
+        quarantine = reduce(DataFrame.unionByName, (
+            as_quarantine_records(_counted(part, seen)) for part, seen in zip(rejected, quarantined)))
         self.store.quarantine(quarantine, spec.name, self.load_id, self.mode)
-        loaded = self.store.load_rows(spec.name, self.load_id)
-        rej = self.store.quarantine_rows(spec.name, self.load_id)
         stats = {
-            "input_rows": input_rows,
-            "loaded_rows": loaded,
-            "rejected_rows": rej,
-            "duplicates_dropped": input_rows - loaded - rej,
+            "input_rows": input_df.count(),
+            "loaded_rows": self.store.load_rows(spec.name, self.load_id),
+            "rejected_rows": self.store.quarantine_rows(spec.name, self.load_id),
+            "duplicates_dropped": stored + sum(seen.get["dropped"] or 0 for seen in (written, *quarantined)),
         }
         self.store.mark_loaded(spec.name, self.load_id, stats, self.mode)
-        self.stats.append((spec.name, input_rows, loaded, rej, stats["duplicates_dropped"]))
+        self.stats.append((spec.name, *stats.values()))
 
     def _done(self, spec) -> bool:
         """True when this load id already completed the table (a rerun skips it)."""
@@ -110,7 +112,7 @@ class _Loader:
             return
         kept, type_rejected = conform(kept, spec)
         rejected = rejected + [type_rejected]
-        kept, key_rejected, _ = collapse_and_check_key(kept, "id")
+        kept, key_rejected = collapse_and_check_key(kept, "id")
         rejected.append(key_rejected)
         existing = self._existing(spec)
         if existing is not None:
@@ -128,22 +130,25 @@ class _Loader:
     # ------------------------------------------------------------ serial-keyed tables
 
     def serial_table(self, spec, input_df: DataFrame, build, parents: list[tuple[str, DataFrame]] = ()) -> None:
-        """``build(start, stored)`` returns (numbered kept rows, list of rejected frames)."""
+        """``build(start, stored)`` returns numbered kept rows, rejected frames and how many rows were stored before."""
         if self._done(spec):
             return
-        kept, rejected = build(self._start(spec), self._existing(spec))
+        kept, rejected, known = build(self._start(spec), self._existing(spec))
         for col, parent in parents:
             kept, dangling = drop_dangling(kept, col, parent, "id")
             rejected = rejected + [dangling]
-        self._finish(spec, input_df, kept, rejected)
+        self._finish(spec, input_df, kept, rejected, known)
 
 
 def _numbered(rows: DataFrame, spec, order, start: int, stored: DataFrame | None, bounded: bool = False):
     """Conform rows to the spec, leave out those already stored, and give the rest dense serial ids from ``start``."""
     kept, rejected = conform(rows, spec)
+    known = 0
     if stored is not None:
-        kept = kept.exceptAll(stored.select(*kept.columns))
-    return add_surrogate_key(kept, order, start=start, bounded=bounded), [rejected]
+        new = materialize(kept.exceptAll(stored.select(*kept.columns)))
+        known = kept.count() - new.count()
+        kept = new
+    return add_surrogate_key(kept, order, start=start, bounded=bounded), [rejected], known
 
 
 def run_ods(
@@ -165,15 +170,7 @@ def run_ods(
     """
     store.create_tables(ODS_TABLES)
     job = _Loader(spark, store, load_id, mode, tables)
-    # Each staged input feeds a count, the kept rows and the quarantine; keep
-    # the parsed rows (spilling to disk as needed) instead of parsing the
-    # CSV three times.
-    staged = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in staged.items()}
-    try:
-        _load_all(spark, store, job, staged)
-    finally:
-        for df in staged.values():
-            df.unpersist()
+    _load_all(spark, store, job, staged)
     order = {spec.name: i for i, spec in enumerate(ODS_TABLES)}
     return spark.createDataFrame(sorted(job.stats, key=lambda row: order[row[0]]), STATS_SCHEMA)
 
@@ -218,18 +215,18 @@ def _load_all(spark: SparkSession, store: ParquetStore, job: "_Loader", staged:
 
     def build_tip(start, stored):
         kept, rejected = ods.split_tips(tip_in)
-        numbered, type_rejected = _numbered(
+        numbered, type_rejected, known = _numbered(
             kept, TIP, ["business_id", "user_id", "date", "compliment_count", "text"], start, stored)
-        return numbered, [rejected] + type_rejected
+        return numbered, [rejected] + type_rejected, known
 
     def build_precip(start, stored):
         typed = ods.typed_precipitation(precip_in)
         over = _reason(typed.where(F.col("_amount_overflow")).drop("_amount_overflow"),
                        "precipitation does not fit")
         typed = typed.where(~F.col("_amount_overflow")).drop("_amount_overflow")
-        numbered, rejected = _numbered(typed, WEATHER_PRECIPITATION,
-                                       ["date", "precipitation", "precipitation_normal"], start, stored, bounded=True)
-        return numbered, rejected + [over]
+        numbered, rejected, known = _numbered(
+            typed, WEATHER_PRECIPITATION, ["date", "precipitation", "precipitation_normal"], start, stored, bounded=True)
+        return numbered, rejected + [over], known
 
     def load_review():
         kept, rule_rejected = ods.split_reviews(review_in)
@@ -270,7 +267,8 @@ def run_mart(
     review = store.read(REVIEW).select(*[c for c in REVIEW.columns if c != "text"])
     temp = store.read(WEATHER_TEMPERATURE)
     precip = store.read(WEATHER_PRECIPITATION)
-    fact = mart.review_mart(review, temp, precip, day_from)
+    # Five checks and the write read the facts, which are narrow beside the reviews.
+    fact = materialize(mart.review_mart(review, temp, precip, day_from))
 
     repeated = checks.repeated_days({"temperature": temp, "precipitation": precip})
     repeated.write.mode("overwrite").parquet(f"{store.root}/_reports/repeated_weather_days")

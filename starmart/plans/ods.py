@@ -16,6 +16,7 @@ from starmart.functions import (
     lenient_int,
     parse_timestamp,
 )
+from starmart.operators.columns import rename_columns
 from starmart.operators.contracts import conform
 from starmart.operators.keys import add_surrogate_key
 from starmart.plans import sql_text as q
@@ -62,8 +63,8 @@ def ods_business(staged: DataFrame) -> DataFrame:
 
 def typed_users(staged: DataFrame) -> DataFrame:
     """User rows renamed, with the joining time parsed strictly (bad text gives null)."""
-    return staged.select(
-        F.col("user_id").alias("id"), "name", "review_count",
+    return rename_columns(staged, {"user_id": "id"}).select(
+        "id", "name", "review_count",
         parse_timestamp("member_since").alias("member_since"), "average_stars", "cool", "fans",
         "funny", "useful", "elite", "friends", *COMPLIMENT_FIELDS,
     )

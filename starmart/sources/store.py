@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.operators.contracts import COPIES
 from starmart.operators.rules import FAILED_RULE
 from starmart.schemas import TableSpec
 from starmart.session import path_exists, prepare
@@ -135,7 +136,7 @@ def create_tables(spark: SparkSession, specs, root: str) -> ParquetStore:
 
 def as_quarantine_records(rejected: DataFrame) -> DataFrame:
     """(failed_rule, record): the rejected row's other columns kept as one JSON text."""
-    cols = [c for c in rejected.columns if c != FAILED_RULE]
+    cols = [c for c in rejected.columns if c not in (FAILED_RULE, COPIES)]
     return rejected.select(
         F.col(FAILED_RULE).alias("failed_rule"),
         F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("record"),

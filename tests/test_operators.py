@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from starmart.functions import lenient_int, parse_timestamp, split_list
-from starmart.operators.contracts import conform, foreign_key_violations, primary_key_violations
+from starmart.operators.columns import project, rename_columns
+from starmart.operators.contracts import COPIES, collapse_and_check_key, conform, foreign_key_violations, primary_key_violations
 from starmart.operators.keys import add_surrogate_key
 from starmart.operators.rules import apply_rules, not_containing_any, not_null
 from starmart.operators.versions import latest_versions
@@ -103,3 +104,20 @@ def test_latest_versions(spark):
         "date", F.col("date").cast("timestamp_ntz"))
     got = sorted((r.id, r.v) for r in latest_versions(df).collect())
     assert got == [("r1", 2), ("r2", 1)]
+
+
+def test_projection_and_renaming_keep_order(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert project(df, ["c", "a"]).columns == ["c", "a"]
+    assert project(df, drop=["b", "none"]).columns == ["a", "c"]
+    assert project(df, ["b", "a"], ["a"]).columns == ["b"]
+    renamed = rename_columns(df, {"a": "x", "none": "y"})
+    assert renamed.columns == ["x", "b", "c"] and tuple(renamed.first()) == (1, 2, 3)
+
+
+def test_copies_are_counted_where_they_are_collapsed(spark):
+    rows = [("a", 1)] * 3 + [("b", 1), ("b", 2), ("b", 2)] + [(None, 1)] * 2
+    kept, rejected = collapse_and_check_key(spark.createDataFrame(rows, "id string, v int"), "id")
+    assert [tuple(r) for r in kept.select("id", "v", COPIES).collect()] == [("a", 1, 3)]
+    assert sorted(map(tuple, rejected.select("v", COPIES, "failed_rule").collect())) == [
+        (1, 1, "id repeated"), (1, 2, "id null"), (2, 2, "id repeated")]
