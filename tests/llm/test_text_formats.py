@@ -6,8 +6,11 @@ import base64
 import hashlib
 import re
 import tempfile
+import time
 
 import pytest
+from conftest import data_dir
+from pyspark.sql import functions as F
 
 from starmart.llm import chat, mixing, pii, warc
 
@@ -81,7 +84,7 @@ def personal(spark):
 def test_personal_data_matches_plain_patterns(personal):
     rows = pii.with_spans(personal).collect()
     for r in rows:
-        base = [tuple(s) for s in r.spans if s.kind < 4]
+        base = [tuple(s)[:3] for s in r.spans if s.strict]
         assert sorted(base) == reference_spans(r.row.text), r.row.text
     found = {r.row.doc_id for r in rows if any(s.kind == 4 for s in r.spans)}
     keys = set(range(len(PERSONAL), len(PERSONAL) + 80))
@@ -96,6 +99,46 @@ def test_long_runs_of_labels_are_one_address(spark):
     assert [(m.start, m.end) for m in found] == [(0, len(labels) + 2)]
 
 
+def test_a_long_log_is_read_in_one_go(spark):
+    # Made-up addresses, as many as a server log may hold.
+    addresses = [f"10.{k % 256}.{k // 256 % 256}.{k % 7}" for k in range(100_000)]
+    docs = spark.createDataFrame([(" ".join(addresses),)], "text string")
+    begun = time.monotonic()
+    found = docs.select(pii.base_matches(docs["text"])["ip"].alias("found")).select(
+        F.size("found").alias("n"), F.element_at("found", -1).alias("last")).first()
+    assert found.n == len(addresses) and found.last.value == addresses[-1]
+    assert found.last.end == sum(map(len, addresses)) + len(addresses) - 1
+    assert docs.select(F.size(pii.proposals(pii.without_base(docs["text"]))).alias("n")).first().n == 0
+    assert time.monotonic() - begun < 60
+
+
+# Made-up personal data in formats that the strict patterns do not know, and harmless look-alikes.
+WIDER = {"call (555) 123-4567 today": "phone", "tel. 0171 2345678": "phone", "my card 4111.1111.1111.1111 ok": "card",
+         "password: hunter2": "secret", "write to bob (at) example.com": "email", "on 2019-05-17 12:30 we": None,
+         "order 12345678 done": None, "pages 1990-2000": None, "see chapter-intro-12 there": None}
+
+
+def test_other_formats_are_judged_by_the_trees(spark):
+    real = spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text")
+    rows = real.unionByName(spark.createDataFrame([(-1 - k, t) for k, t in enumerate(WIDER)], real.schema))
+    found = pii.with_spans(rows).where("row.doc_id < 0").collect()
+    assert {r.row.text: [pii.KINDS[s.kind] for s in r.spans] for r in found} == {
+        text: [kind] if kind else [] for text, kind in WIDER.items()}
+
+
+def test_thresholds_hold_on_other_planted_spans(spark):
+    docs = spark.read.parquet(f"{data_dir()}/documents.parquet").select("doc_id", "text")
+    halves = [docs.where(F.pmod(F.xxhash64("text"), F.lit(2)) == k) for k in (0, 1)]
+    model, thresholds = pii.train(halves[0])
+    tokens = pii.planted(halves[1]).select("label", *(c.alias(n) for n, c in pii.features(F.col("token")).items()))
+    chance = pii.probability(model, {n: F.col(n) for n in pii.FEATURES})
+    limit = F.get(F.array(*map(F.lit, thresholds)), F.col("kind").cast("int"))
+    for r in tokens.groupBy("kind").agg(
+            F.avg(F.when(F.col("label") == 1, (chance >= limit).cast("int"))).alias("recall"),
+            F.avg(F.when(chance >= limit, F.col("label"))).alias("precision")).collect():
+        assert r.recall >= 0.8 and r.precision >= 0.95, r
+
+
 def test_redaction_leaves_the_rest(personal):
     clean = pii.redacted(personal)
     assert clean.columns == personal.columns
