@@ -63,7 +63,8 @@ def candidates(listings: DataFrame) -> DataFrame:
     keyed = keyed.withColumn("shared", F.explode("shared")).select(
         "business_id", F.xxhash64("state", "city", "near", "shared").alias("key")).distinct()
     a, b = (keyed.select(F.col("business_id").alias(side), "key") for side in "ab")
-    return a.join(b, "key").where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    # Each listing has hundreds of keys, so neither side is small, whatever its source's size suggests.
+    return a.join(b.hint("merge"), "key").where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
 def _compared(pairs: DataFrame, listings: DataFrame) -> DataFrame:

@@ -47,3 +47,8 @@ def test_second_listings_are_found(spark, tmp_path):
     kept = {r.business_id: r.kept_id for r in got}
     assert stored == {r.id: kept.get(r.business_id, r.business_id) for r in reviews.collect()}
     assert same_business(business.limit(0)).count() == 0
+
+
+def test_keys_of_listings_are_not_sent_to_every_task(spark):
+    business = spark.createDataFrame(_listings(random.Random(6))[0], SCHEMA)
+    assert "BroadcastHashJoin" not in candidates(business)._jdf.queryExecution().executedPlan().toString()
