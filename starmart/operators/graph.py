@@ -6,13 +6,14 @@ and aggregations; every iteration's result is cut from its lineage with a
 reliable checkpoint, so plans stay small and a lost executor recomputes one
 iteration, not the whole history.  Per-node work is done by partial
 aggregation, so a user with thousands of friends never gathers in one task.
+Loops move numbers, not ids, which are often several times as long.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import materialize
@@ -29,6 +30,19 @@ def undirected_edges(pairs: DataFrame, nodes: DataFrame, src: str = "src", dst:
     return one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
+def numbered(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``names(id, node)``, with a number for every id, and ``links(src, dst)``: each edge once, by numbers."""
+    names = materialize(nodes.select("id", F.monotonically_increasing_id().alias("node")))
+    links = edges.where(F.col("src") < F.col("dst"))
+    for side in ("src", "dst"):
+        links = links.join(names.select(F.col("id").alias(side), F.col("node").alias(f"_{side}")), side)
+    return names, materialize(links.select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+
+
+def both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 def partitioned_by_source(edges: DataFrame) -> DataFrame:
     """``edges`` dealt by ``src`` and stored once, so that no round of a loop shuffles them again."""
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -63,27 +77,34 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """id, score: the PageRank vector (scores sum to 1), dangling mass spread evenly.
 
-    r(v) = (1-d)/N + d * (sum over in-neighbours u of r(u)/deg(u) + sum of r(w)/N over
-    nodes w without edges).  Iterates until the L1 change is below ``tol``.
+    r(v) = (1-d)/N + d * (sum over neighbours u of r(u)/deg(u) + sum of r(w)/N over
+    nodes w without edges).  Iterates until applying this once more moves the scores by
+    less than ``tol`` in all.
+
+    Nodes without edges all get the same score, which follows from their number.  For
+    the others each round goes further than the formula says, by Chebyshev's weights:
+    with edges in both directions the errors shrink by real factors of at most d, for
+    which these weights need about a quarter of the rounds.
     """
-    n = nodes.count()
-    edges = partitioned_by_source(edges)
-    deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
-    ranks = materialize(nodes.select("id").join(deg, "id", "left").fillna(0, subset=["deg"])
-                        .withColumn("score", F.lit(1.0 / n)))
+    names, links = numbered(nodes, edges)
+    edges = partitioned_by_source(both_ways(links))
+    deg = materialize(edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg")))
+    n, linked = names.count(), deg.count()
+    base = (1.0 - damping) / max(n - damping * (n - linked), 1.0 - damping)
+    # At first every component has its final sum, which no round changes.
+    ranks = deg.select("id", "deg", F.lit(base / (1.0 - damping)).alias("score"), F.lit(0.0).alias("before"))
+    weight, last = 1.0, 2.0
     while True:
-        dangling = ranks.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
-        contrib = edges.join(ranks, edges["src"] == ranks["id"]).groupBy(
+        received = edges.join(ranks, edges["src"] == ranks["id"]).groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("score") / F.col("deg")).alias("_in"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.select("id", "deg").join(contrib, "id", "left").select(
-            "id", "deg", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"))
-        new = materialize(new)
-        diff = new.join(ranks.select("id", F.col("score").alias("_old")), "id").agg(
-            F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0
-        ranks = new
-        if diff < tol:
-            return ranks.select("id", "score")
+        plain = F.lit(base) + F.lit(damping) * F.col("_in")
+        ranks = materialize(ranks.select("id", "deg", "score", "before").join(received, "id").select(
+            "id", "deg", (F.col("before") + F.lit(weight) * (plain - F.col("before"))).alias("score"),
+            F.col("score").alias("before"), F.abs(plain - F.col("score")).alias("moved")))
+        if (ranks.agg(F.sum("moved")).first()[0] or 0.0) < tol:
+            scores = ranks.select(F.col("id").alias("node"), "score")
+            return names.join(scores, "node", "left").select("id", F.coalesce("score", F.lit(base)).alias("score"))
+        weight = last = 1.0 / (1.0 - damping ** 2 * last / 4)
 
 
 def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:

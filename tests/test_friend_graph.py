@@ -8,7 +8,9 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
+from starmart.operators import graph as graphs
 from starmart.plans import friends
+from starmart.session import materialize
 from starmart.sources.feeds import read_feed
 
 
@@ -59,3 +61,19 @@ def test_hops_match_breadth_first_search(spark, graph):
                 queue.append(w)
     got = {r.user_id: r.hops for r in friends.friend_distance_from_top_fan(users).collect()}
     assert got == want
+
+
+def _chain(spark, n):
+    """Made-up nodes in a row."""
+    ids = [f"node{i:03}" for i in range(n)]
+    pairs = [*zip(ids, ids[1:]), *zip(ids[1:], ids)]
+    return spark.createDataFrame([(i,) for i in ids], "id string"), spark.createDataFrame(pairs, "src string, dst string")
+
+
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graphs, "materialize", lambda df: stored.append(df) or materialize(df))
+    scores = [r.score for r in graphs.pagerank(*_chain(spark, 40)).orderBy("id").collect()]
+    assert len(stored) < 50 and sum(scores) == pytest.approx(1, abs=1e-9)
+    # Both ends get what half of a neighbour's score gives them.
+    assert scores[0] == pytest.approx(0.15 / 40 + 0.85 * scores[1] / 2, abs=1e-8)
