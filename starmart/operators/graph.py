@@ -110,29 +110,32 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """id, degree, triangles: neighbour pairs of each node that are themselves connected.
 
-    Edges are oriented from the lower to the higher (degree, id) end, so a
-    node's out-list holds at most about sqrt(2m) ids even for a hub.  Each
+    Edges are oriented from the lower to the higher (degree, number) end, so a
+    node's out-list holds at most about sqrt(2m) numbers even for a hub.  Each
     triangle is found once, at its lowest edge, as the intersection of the two
     endpoints' out-lists; no neighbour pairs are ever enumerated.
     """
-    deg = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
-    d_src = deg.select(F.col("id").alias("src"), F.col("degree").alias("_ds"))
-    d_dst = deg.select(F.col("id").alias("dst"), F.col("degree").alias("_dd"))
-    oriented = edges.join(d_src, "src").join(d_dst, "dst").where(
-        (F.col("_ds") < F.col("_dd")) | ((F.col("_ds") == F.col("_dd")) & (F.col("src") < F.col("dst")))
-    ).select("src", "dst")
-    out = materialize(oriented.groupBy("src").agg(F.collect_set("dst").alias("out")))
-    o_src = out.select(F.col("src"), F.col("out").alias("_os"))
-    o_dst = out.select(F.col("src").alias("dst"), F.col("out").alias("_od"))
-    common = oriented.join(o_src, "src").join(o_dst, "dst").select(
-        "src", "dst", F.array_intersect("_os", "_od").alias("w"))
-    credits = (
-        common.select(F.col("src").alias("id"), F.size("w").alias("t"))
-        .unionByName(common.select(F.col("dst").alias("id"), F.size("w").alias("t")))
-        .unionByName(common.select(F.explode("w").alias("id"), F.lit(1).alias("t")))
-    )
-    tri = credits.groupBy("id").agg(F.sum("t").alias("triangles"))
-    return (nodes.select("id").join(deg, "id", "left").join(tri, "id", "left")
+    names, links = numbered(nodes, edges)
+    deg = materialize(both_ways(links).groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree")))
+    ends = links
+    for side in ("src", "dst"):
+        ends = ends.join(deg.select(F.col("node").alias(side), F.struct("degree", "node").alias(f"_{side}")), side)
+    low, high = F.least("_src", "_dst"), F.greatest("_src", "_dst")
+    out = materialize(ends.select(low["node"].alias("src"), high["node"].alias("dst")).groupBy("src").agg(
+        F.collect_set("dst").alias("out")))
+    common = out.select("src", "out", F.explode("out").alias("dst")).join(
+        out.select(F.col("src").alias("dst"), F.col("out").alias("_od")), "dst").select(
+        "src", "dst", F.array_intersect("out", "_od").alias("w")).where(F.size("w") > 0)
+
+    def credit(node: Column, t: Column) -> Column:
+        return F.struct(node.alias("node"), t.alias("t"))
+
+    found = F.size("w")
+    credits = common.select(F.explode(F.concat(
+        F.array(credit(F.col("src"), found), credit(F.col("dst"), found)),
+        F.transform("w", lambda node: credit(node, F.lit(1))))).alias("c"))
+    tri = credits.groupBy("c.node").agg(F.sum("c.t").alias("triangles"))
+    return (names.join(deg, "node", "left").join(tri, "node", "left")
             .fillna(0, subset=["degree", "triangles"])
             .select("id", F.col("degree").cast("bigint"), F.col("triangles").cast("bigint")))
 

@@ -77,3 +77,19 @@ def test_pagerank_needs_few_rounds(spark, monkeypatch):
     assert len(stored) < 50 and sum(scores) == pytest.approx(1, abs=1e-9)
     # Both ends get what half of a neighbour's score gives them.
     assert scores[0] == pytest.approx(0.15 / 40 + 0.85 * scores[1] / 2, abs=1e-8)
+
+
+@pytest.mark.parametrize("loop", ["triangles"])
+def test_loops_store_numbers_instead_of_ids(spark, monkeypatch, loop):
+    stored = []
+    monkeypatch.setattr(graphs, "materialize", lambda df: stored.append(df.dtypes) or materialize(df))
+    nodes, edges = _chain(spark, 5)
+    if loop == "components":
+        got = {r.component for r in graphs.connected_components(nodes, edges).collect()}
+        assert got == {"node000"}
+    elif loop == "triangles":
+        assert [r.degree for r in graphs.triangle_counts(nodes, edges).orderBy("id").collect()] == [1, 2, 2, 2, 1]
+    else:
+        got = graphs.hop_distances(nodes, nodes.where("id = 'node001'"), edges).orderBy("id").collect()
+        assert [r.hops for r in got] == [1, 0, 1, 2, 3]
+    assert [dtypes for dtypes in stored if "string" in dict(dtypes).values()] == [[("id", "string"), ("node", "bigint")]]
