@@ -58,20 +58,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     deals the edges anew: a node may have most of them, and only a join's own
     shuffle can be split where it is skewed.
     """
-    labels = materialize(nodes.select("id", F.col("id").alias("label")))
+    names, links = numbered(nodes, edges)
+    edges = both_ways(links)
+    labels = names.select(F.col("node").alias("id"), F.col("node").alias("label"))
     while True:
         offered = edges.join(labels, edges["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), "label")
-        step = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+            F.col("dst").alias("id"), "label", F.lit(None).cast("long").alias("old"))
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        step = own.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         parent = step.select(F.col("id").alias("_p"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step["label"] == parent["_p"], "left").select(
-            "id", F.least("label", F.coalesce("_pl", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        labels = materialize(step.join(parent, step["label"] == parent["_p"], "left").select(
+            "id", F.least("label", F.coalesce("_pl", "label")).alias("label"), "old"))
+        if labels.where("label <> old").isEmpty():
+            break
+    named = names.join(labels.select(F.col("id").alias("node"), "label"), "node").select("id", "label")
+    return named.join(named.groupBy("label").agg(F.min("id").alias("component")), "label").select("id", "component")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:

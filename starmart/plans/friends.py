@@ -17,17 +17,16 @@ from starmart.operators.graph import (
     triangle_counts,
     undirected_edges,
 )
-from starmart.plans.activity import friend_pairs
+from starmart.plans.activity import listed_friends
 from starmart.session import materialize
 from starmart.sources.feeds import read_feed
 
 
 def friend_graph(users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes(id), edges(src, dst)) of the friend graph, both materialised."""
+    """(nodes(id), edges(src, dst)) of the friend graph."""
     nodes = materialize(users.where(F.col("user_id").isNotNull()).select(
         F.col("user_id").alias("id")).distinct())
-    edges = undirected_edges(friend_pairs(users), nodes, "user_id", "friend_id")
-    return nodes, materialize(edges)
+    return nodes, undirected_edges(listed_friends(users), nodes, "user_id", "friend_id")
 
 
 def friend_components(users: DataFrame) -> DataFrame:
