@@ -141,16 +141,17 @@ def triangle_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.col("degree").cast("bigint"), F.col("triangles").cast("bigint")))
 
 
-def hop_distances(source: DataFrame, edges: DataFrame) -> DataFrame:
+def hop_distances(nodes: DataFrame, source: DataFrame, edges: DataFrame) -> DataFrame:
     """id, hops: breadth-first distances from the source node(s) to every reachable node."""
-    edges = partitioned_by_source(edges)
-    seen = materialize(source.select("id", F.lit(0).alias("hops")))
-    frontier = seen.select("id")
+    names, links = numbered(nodes, edges)
+    edges = partitioned_by_source(both_ways(links))
+    seen = materialize(names.join(source.select("id"), "id", "left_semi").select("node", F.lit(0).alias("hops")))
+    frontier = seen.select("node")
     for hop in count(1):
-        nxt = (frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id"))
-               .distinct().join(seen, "id", "left_anti"))
+        nxt = (frontier.join(edges, frontier["node"] == edges["src"]).select(F.col("dst").alias("node"))
+               .distinct().join(seen, "node", "left_anti"))
         nxt = materialize(nxt)
         if nxt.isEmpty():
-            return seen
+            return names.join(seen, "node").select("id", "hops")
         seen = materialize(seen.unionByName(nxt.withColumn("hops", F.lit(hop))))
         frontier = nxt

@@ -61,7 +61,7 @@ def top_fan(users: DataFrame) -> DataFrame:
 
 def friend_distance_from_top_fan(users: DataFrame) -> DataFrame:
     nodes, edges = friend_graph(users)
-    dist = hop_distances(top_fan(users), edges)
+    dist = hop_distances(nodes, top_fan(users), edges)
     return dist.select(F.col("id").alias("user_id"), F.col("hops").cast("int"))
 
 

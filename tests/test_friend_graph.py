@@ -79,7 +79,7 @@ def test_pagerank_needs_few_rounds(spark, monkeypatch):
     assert scores[0] == pytest.approx(0.15 / 40 + 0.85 * scores[1] / 2, abs=1e-8)
 
 
-@pytest.mark.parametrize("loop", ["components", "triangles"])
+@pytest.mark.parametrize("loop", ["components", "triangles", "hops"])
 def test_loops_store_numbers_instead_of_ids(spark, monkeypatch, loop):
     stored = []
     monkeypatch.setattr(graphs, "materialize", lambda df: stored.append(df.dtypes) or materialize(df))
