@@ -9,9 +9,8 @@ threshold for each kind, calibrated for precision, selects.
 
 No text comes with marked personal data, so made-up values are planted behind
 words of the real texts, in formats that the strict patterns do not know.  They
-and made-up dates and numbers are learned from, beside a bounded sample of real
-proposals, which count as harmless unless a checksum or the name before them
-speaks against it.
+and made-up dates and numbers are learned from, beside all real proposals, which
+count as harmless unless a checksum or the name before them speaks against it.
 
 All of it is column expressions: a row's spans come from its own text, without
 a shuffle.  Null texts count as empty.  Repeated rows get a row each.
@@ -76,10 +75,9 @@ PLANTED = (
     ("ip", 0, "2 2 2", "1$1:$2:1$3:00", "at ,time "),
 )
 
-# Texts to plant in, and real proposals that the trees learn from, at most; the precision that each
-# kind's threshold has to reach on a part of them.
-PLANT_TEXTS = 300
-SAMPLE_TOKENS = 8_000
+# Something is planted in every text, and more in each where that gives fewer values than this; the
+# precision that each kind's threshold has to reach on a part of what is learned from.
+LEAST_PLANTED = 7_500
 PRECISION = 0.98
 TREES = 10
 DEPTH = 4
@@ -234,11 +232,9 @@ def probability(model: GBTClassificationModel, values: dict[str, Column]) -> Col
 
 
 def planted(docs: DataFrame) -> DataFrame:
-    """Made-up values behind words of a bounded number of texts: ``token`` and whether it is personal, ``label``."""
+    """Made-up values behind words of every text: ``token`` and whether it is personal, ``label``."""
     texts = docs.where(F.length("text") > _CONTEXT).select("text", F.xxhash64("text").alias("hash"))
-    # Hashes alone are sorted; the few texts behind them follow.
-    chosen = texts.select("hash").distinct().orderBy("hash").limit(PLANT_TEXTS)
-    texts = texts.join(F.broadcast(chosen), "hash").dropDuplicates(["hash"])
+    share = min(len(PLANTED), -(-LEAST_PLANTED // max(1, texts.count())))  # values for each text
     each = []
     for number, (kind, label, parts, form, cues) in enumerate(PLANTED):
         code = F.sha2(F.concat_ws("-", "hash", F.lit(number)), 256)
@@ -258,10 +254,12 @@ def planted(docs: DataFrame) -> DataFrame:
         cue = F.element_at(words, (F.pmod(F.xxhash64("hash", F.lit(number)), F.size(words)) + 1).cast("int"))
         place = F.pmod("hash", F.length("text") - _CONTEXT).cast("int") + 1
         before = F.concat(F.substring("text", place, F.lit(_CONTEXT)), F.lit(" "), cue)
-        each.append(F.struct(F.struct(F.lit(KINDS.index(kind)).alias("kind"), value.alias("value"),
-                                      F.right(before, F.lit(_CONTEXT)).alias("before")).alias("token"),
-                             F.lit(float(label)).alias("label")))
-    return texts.select(F.explode(F.array(*each)).alias("p")).select("p.*")
+        own = F.pmod(F.col("hash") % len(PLANTED) + number, F.lit(len(PLANTED))) < share
+        each.append(F.when(own, F.struct(F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), value.alias("value"),
+            F.right(before, F.lit(_CONTEXT)).alias("before")).alias("token"), F.lit(float(label)).alias("label"))))
+    # Copies of a text hold equal values, which count once.
+    return texts.select(F.explode(F.array_compact(F.array(*each))).alias("p")).select("p.*").distinct()
 
 
 def train(docs: DataFrame) -> tuple[GBTClassificationModel, list[float]] | None:
@@ -272,20 +270,27 @@ def train(docs: DataFrame) -> tuple[GBTClassificationModel, list[float]] | None:
     suspicious = F.col("token.value").rlike(_ISSUED) | F.col("token.before").rlike(rf"{_NAMED}[\"']?\s?[:=]\s?[\"']?$") | (
         (F.col("token.kind") == KINDS.index("card")) & luhn(_digits(F.col("token.value")))) | (
         F.col("token.before").rlike(_CUES["phone_cue"])) | F.col("token.kind").isin(0, 1)
-    # Equal tokens count once, so that copies of a text do not fill the sample.
-    harmless = found.where(~suspicious).distinct().orderBy(F.xxhash64("token")).limit(SAMPLE_TOKENS)
-    rows = planted(docs).unionByName(harmless.withColumn("label", F.lit(0.0)))
-    sample = materialize(rows.select("label", F.xxhash64("token").alias("order"), *(
-        c.alias(n) for n, c in features(F.col("token")).items())))
-    learned = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        sample.where(F.pmod("order", F.lit(4)) != 0))
+    # Equal tokens count once, so that copies of a text do not outweigh others.
+    harmless = found.where(~suspicious).distinct()
+    rows = planted(docs).withColumn("real", F.lit(False)).unionByName(
+        harmless.withColumns({"label": F.lit(0.0), "real": F.lit(True)}))
+    # Tokens that look alike to the trees are one row, however many there are.
+    alike = materialize(rows.select(
+        "label", "real", (F.pmod(F.xxhash64("token"), F.lit(4)) == 0).alias("judges"),
+        *(c.alias(n) for n, c in features(F.col("token")).items())).groupBy("label", "real", "judges", *FEATURES).agg(
+        F.count(F.lit(1)).alias("n")))
+    sizes = dict(map(tuple, alike.groupBy("real").agg(F.sum("n")).collect()))
+    # Real proposals weigh as much as planted values, or less if there are few.
+    weight = sizes.get(False, 0) / max(sizes.get(True, 0), LEAST_PLANTED)
+    alike = alike.withColumn("weight", F.col("n") * F.when(F.col("real"), weight).otherwise(1.0))
+    learned = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(alike.where("not judges and weight > 0"))
     if learned.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, stepSize=0.3).fit(learned)
-    judged = sample.where(F.pmod("order", F.lit(4)) == 0).select(
-        "kind", "label", F.floor(probability(model, {n: F.col(n) for n in FEATURES}) * 100).alias("percent"))
+    model = GBTClassifier(weightCol="weight", maxIter=TREES, maxDepth=DEPTH, seed=7, stepSize=0.3).fit(learned)
+    judged = alike.where("judges").select(
+        "kind", "label", "weight", F.floor(probability(model, {n: F.col(n) for n in FEATURES}) * 100).alias("percent"))
     above = Window.partitionBy("kind").orderBy(F.col("percent").desc())  # at most 101 rows
-    counted = judged.groupBy("kind", "percent").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n")).select(
+    counted = judged.groupBy("kind", "percent").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).select(
         "kind", "percent", (F.sum("right").over(above) / F.sum("n").over(above)).alias("precision"))
     lowest = {int(kind): percent / 100 for kind, percent in counted.where(F.col("precision") >= PRECISION).groupBy(
         "kind").agg(F.min("percent")).collect()}

@@ -176,3 +176,11 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns
     assert mixed.select(mixing.n_words("text").alias("n")).groupBy().sum("n").first()[0] == sum(taken.values())
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_something_is_planted_in_every_text(spark):
+    # Made-up texts.
+    docs = spark.createDataFrame([(f"{i:04}" * 20,) for i in range(400)], "text string")
+    before = [r.token.before for r in pii.planted(docs).collect()]
+    assert len(before) >= pii.LEAST_PLANTED
+    assert all(any(f"{i:04}" in b for b in before) for i in range(400))
