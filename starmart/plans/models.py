@@ -187,15 +187,17 @@ def user_segments(users: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 def review_topics(reviews: DataFrame, k: int = 8, features: int = 1 << 14, seed: int = 11) -> DataFrame:
     """id, topic, topic_weight: each review's main LDA topic over its hashed words; null for one without words."""
     docs = reviews.select("id", F.coalesce("text", F.lit("")).alias("text"))
-    model = Pipeline(stages=[
+    counts = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="_w", pattern=r"[^\p{L}]+", toLowercase=True,
                        minTokenLength=3),
         StopWordsRemover(inputCol="_w", outputCol="_words"),
         HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features),
-        LDA(featuresCol="_counts", k=k, maxIter=20, optimizer="online", seed=seed,
-            topicDistributionCol="_topics"),
-    ]).fit(docs)
-    scored = model.transform(docs).select("id", F.when(F.size("_words") > 0, vector_to_array("_topics")).alias("_t"))
+    ]).fit(docs).transform(docs)
+    # Every iteration reads the counts, so they are stored; reading and splitting the texts is the longer part.
+    counts = materialize(counts.select("id", "_counts", (F.size("_words") > 0).alias("_any")))
+    model = LDA(featuresCol="_counts", k=k, maxIter=20, optimizer="online", seed=seed,
+                topicDistributionCol="_topics").fit(counts)
+    scored = model.transform(counts).select("id", F.when(F.col("_any"), vector_to_array("_topics")).alias("_t"))
     best = F.array_max("_t")
     return scored.select("id", (F.array_position("_t", best) - 1).cast("int").alias("topic"),
                          best.alias("topic_weight"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from starmart.plans import activity, models, ods
+from starmart.session import materialize
 from starmart.sources.feeds import read_feed
 
 
@@ -80,3 +81,11 @@ def test_reviews_without_words_have_no_topic(spark):
     assert len(got) == 43
     for k, r in got.items():
         assert (r.topic is None and r.topic_weight is None) == (not k.isdigit())
+
+
+def test_topics_are_learned_from_stored_counts(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    # Made-up reviews.
+    models.review_topics(spark.createDataFrame([("a", "good soup"), ("b", "long wait")], "id string, text string"), k=2)
+    assert any("_counts" in columns for columns in stored)
