@@ -133,8 +133,11 @@ def business_open_classifier(business: DataFrame, reviews: DataFrame,
     data = feats.withColumn("_label", F.col("is_open").cast("double"))
     train = data.where(~is_held_out_business() & F.col("_label").isNotNull())
     held = data.where(is_held_out_business())
-    model = Pipeline(stages=stages).fit(train)
-    return model.transform(held).select(
+    # A model with two classes keeps a summary that holds the session, which cannot always be sent to
+    # tasks; a stored model comes back without it.
+    path = scratch_path(business.sparkSession, "closure-model")
+    Pipeline(stages=stages).fit(train).write().save(path)
+    return PipelineModel.load(path).transform(held).select(
         "business_id", vector_to_array("probability")[1].alias("p_open"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -55,6 +56,16 @@ def test_closures_are_ranked_better_than_chance(spark):
     assert wins / (len(opened) * len(closed)) >= 0.60
 
 
+def test_closures_are_predicted_after_counts_were_observed(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    root = data_dir("sf0.001")
+    held = activity.distinct_businesses(read_feed(spark, root, "business")).where(models.is_held_out_business())
+    rows = models.business_open_classifier_query(spark, root).collect()
+    assert len(rows) == held.count() and all(0 <= r.p_open <= 1 for r in rows)
+
+
 def test_votes_to_predict_do_not_reach_the_prediction(spark):
     reviews = activity.latest_reviews(ods.ods_review(read_feed(spark, data_dir("sf0.001"), "review")))
     later = F.year("date") == 2023
