@@ -8,7 +8,7 @@ over all documents.
 
 The restored text is scored by the beginnings of its words, since insults take
 many endings.  Those that occur oftener in toxic than in clean documents are
-the features of a logistic regression with a ridge, fitted on labelled
+the features of a logistic regression with a ridge, fitted on all labelled
 documents.
 
 Null and empty texts carry no evidence and get the lowest score.  Repeated
@@ -23,15 +23,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.texts import LETTERS, LOWER, Hasher, data, slices, words
-from starmart.session import materialize
+from starmart.session import broadcast_if_small, materialize
 
-# Labelled documents that the model learns from, at most.
-SAMPLE_DOCUMENTS = 20_000
-SAMPLE_PARTS = 16
 THRESHOLD = 0.3
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
@@ -40,6 +40,7 @@ SLOT_BITS = 20
 MIN_TOXIC_DOCUMENTS = 3
 MIN_RATIO = 2.0
 RIDGE = 1.0
+ITERATIONS = 100
 
 # Letters that digits and signs stand for.
 SUBSTITUTES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -204,56 +205,17 @@ def evidence(column: pa.Array, costs: list, feature: np.ndarray) -> tuple[np.nda
     return pair // size, pair % size, np.log2(1 + times)
 
 
-def _logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, label: np.ndarray, size: int) -> np.ndarray:
-    """Weights of ``size`` features and the intercept, for rows given by their nonzero entries.
-
-    Newton's method; each step is solved by conjugate gradients.
-    """
-    row, column = np.r_[row, np.arange(len(label))], np.r_[column, np.full(len(label), size)]
-    value = np.r_[value, np.ones(len(label))]
-    ridge = np.r_[np.full(size, RIDGE), 1e-3]
-    weights = np.zeros(size + 1)
-
-    def times(w: np.ndarray) -> np.ndarray:
-        return np.bincount(row, value * w[column], len(label))
-
-    def transposed(r: np.ndarray) -> np.ndarray:
-        return np.bincount(column, value * r[row], size + 1)
-
-    for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(times(weights), -30, 30)))
-        residual = transposed(label - p) - ridge * weights
-        if np.abs(residual).max() < 1e-3:
-            break
-        bend = p * (1 - p)
-        step, direction, square = np.zeros(size + 1), residual.copy(), residual @ residual
-        first = square
-        for _ in range(50):
-            curved = transposed(bend * times(direction)) + ridge * direction
-            length = square / (direction @ curved)
-            step += length * direction
-            residual -= length * curved
-            square, before = residual @ residual, square
-            if square < 1e-4 * first:
-                break
-            direction = residual + square / before * direction
-        weights += step
-    return weights
-
-
 def train(docs: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The feature number of every slot, and the weights of the features with the intercept.
 
-    ``labels`` has ``doc_id`` and ``toxic``; a bounded sample of them is read.
+    ``labels`` has ``doc_id`` and ``toxic``; all documents with a label are learned from.
     """
     agreed = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(
         F.min("toxic").alias("toxic"), F.max("toxic").alias("_most")).where(F.col("toxic") == F.col("_most"))
-    chosen = agreed.select("doc_id", F.col("toxic").cast("long").alias("toxic")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # bounded rows
-                         .select("toxic", "text").repartition(SAMPLE_PARTS))
+    known = broadcast_if_small(materialize(agreed.select("doc_id", F.col("toxic").cast("long").alias("toxic"))))
+    labelled = docs.select("doc_id", "text").join(known, "doc_id").select("toxic", "text")
     letters = docs.sparkSession.sparkContext.broadcast(costs.tolist())
-    sizes = dict(map(tuple, sample.groupBy("toxic").count().collect()))
+    sizes = dict(map(tuple, labelled.groupBy("toxic").count().collect()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << SLOT_BITS), dtype=np.int64)
@@ -267,29 +229,33 @@ def train(docs: DataFrame, labels: DataFrame, costs: np.ndarray) -> tuple[np.nda
                                          ["slot", "clean", "toxic"])
 
     ratio = F.col("toxic") * sizes.get(0, 0) >= MIN_RATIO * sizes.get(1, 0) * F.col("clean")
-    useful = sample.mapInArrow(count, "slot long, clean long, toxic long").groupBy("slot").agg(
+    useful = labelled.mapInArrow(count, "slot long, clean long, toxic long").groupBy("slot").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
         (F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & ratio).select("slot").toPandas()["slot"].to_numpy(dtype=int)
     feature = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
     feature[useful] = np.arange(len(useful))
+    if not len(useful) or len(sizes) < 2:
+        # Nothing tells documents apart, so all get the share of toxic ones.
+        odds = math.log(sizes.get(1, 0) or 1e-4) - math.log(sizes.get(0, 0) or 1e-4) if sizes else -math.inf
+        return feature, np.array([*np.zeros(len(useful)), odds])
     numbers = docs.sparkSession.sparkContext.broadcast(feature)
+    size = len(useful)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, column in slices(batches):
             doc, found, value = evidence(column, letters.value, numbers.value)
-            bounds = np.searchsorted(doc, np.arange(len(column) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(bounds, found.astype(np.int32)),
-                 pa.ListArray.from_arrays(bounds, value.astype(np.float32))], ["toxic", "feature", "value"])
-
-    rows = sample.mapInArrow(entries, "toxic long, feature array<int>, value array<float>").toArrow()
-    if not len(rows):
-        return feature, np.array([-math.inf])
-    lists = rows.column("feature").combine_chunks()
-    weights = _logistic(np.repeat(np.arange(len(rows)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy(),
-                        rows.column("value").combine_chunks().flatten().to_numpy(), rows.column("toxic").to_numpy(),
-                        len(useful))
-    return feature, weights
+            bounds = pa.array(np.searchsorted(doc, np.arange(len(column) + 1)).astype(np.int32))
+            vectors = pa.StructArray.from_arrays(
+                [pa.array(np.zeros(len(column), dtype=np.int8)), pa.array(np.full(len(column), size, dtype=np.int32)),
+                 pa.ListArray.from_arrays(bounds, pa.array(found.astype(np.int32))),
+                 pa.ListArray.from_arrays(bounds, pa.array(value))], ["type", "size", "indices", "values"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.float64()), vectors], ["label", "features"])
+
+    schema = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("features", VectorUDT())])
+    # Every iteration reads the features, so they are stored; they are much shorter than the texts.
+    rows = materialize(labelled.mapInArrow(entries, schema))
+    model = LogisticRegression(regParam=RIDGE / sum(sizes.values()), standardization=False, maxIter=ITERATIONS).fit(rows)
+    return feature, np.append(model.coefficients.toArray(), model.intercept)
 
 
 def score(docs: DataFrame, costs: np.ndarray, feature: np.ndarray, weights: np.ndarray,

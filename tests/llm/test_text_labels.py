@@ -55,6 +55,21 @@ def test_languages_are_told_apart(spark, docs):
     assert language.train(docs.limit(0))[0] == []
 
 
+def test_toxicity_is_learned_from_every_label(spark):
+    # Made-up texts and a made-up insult, which only the documents with the greatest hashes hold.
+    ids = spark.range(20_100)
+    last = ids.orderBy(F.xxhash64("id").desc()).limit(40).withColumn("toxic", F.lit(1))
+    docs = ids.join(last, "id", "left").select(
+        F.col("id").alias("doc_id"), F.coalesce("toxic", (F.col("id") % 50 == 0).cast("int")).alias("toxic"),
+        F.when(F.col("toxic") == 1, "you zorblaxer").when(F.col("id") % 50 == 0, "you grumpfish").otherwise(
+            "thank you").alias("text")).cache()
+    costs = toxicity.character_costs(docs)
+    trained = toxicity.train(docs, docs.select("doc_id", "toxic"), costs)
+    new = spark.createDataFrame([("a zorblaxer",), ("a friend",)], "text string")
+    scores = {r.text: r.score for r in toxicity.score(new, costs, *trained, "text").collect()}
+    assert scores["a zorblaxer"] >= toxicity.THRESHOLD > scores["a friend"]
+
+
 def test_toxic_texts_are_found_and_clean_ones_stay(spark, docs):
     labels = docs.select("doc_id", "toxic")
     kept = toxicity.without_toxic(docs, labels)
