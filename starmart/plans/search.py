@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans import ods
 from starmart.plans.activity import LATEST_REVIEWS_SQL, latest_reviews
-from starmart.session import materialize, scratch_path
+from starmart.session import TASK_BYTES, materialize, range_partitions, repartition_by, scratch_path
 from starmart.sources.feeds import read_feed
 
 SEARCHES = ("friendly staff", "cold soup", "crème brûlée", "Coffee", "lost reservation")
@@ -40,15 +40,28 @@ def _part(word: str) -> Column:
     return F.pmod(F.xxhash64(word), F.lit(PARTS)).cast("int")
 
 
+def word_counts(reviews: DataFrame) -> DataFrame:
+    """``word``, ``id``, ``times`` and ``length`` for each word of each review.
+
+    A review's words are sorted and counted within its row, so no task keeps the words of many reviews.
+    """
+    found = reviews.select("id", F.sort_array(words("text")).alias("words")).where(F.size("words") > 0)
+    first = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: (i == 1) | (
+        F.get("words", i - 1) != F.get("words", i - 2)))
+    counts = F.transform("first", lambda i, k: F.struct(
+        F.get("words", i - 1).alias("word"),
+        (F.coalesce(F.get("first", k + 1), F.size("words") + 1) - i).cast("long").alias("times")))
+    return found.withColumn("first", first).select(
+        "id", F.size("words").cast("long").alias("length"), F.explode(counts).alias("found")).select(
+        "found.word", "id", "found.times", "length")
+
+
 def write_index(reviews: DataFrame, path: str) -> None:
     """Index ``reviews(id, text)`` in the new folder ``path``; reviews without words are left out."""
-    postings = reviews.select("id", words("text").alias("words")).where(F.size("words") > 0).select(
-        "id", F.size("words").cast("long").alias("length"), F.explode("words").alias("word"))
-    # The words of a review are together before and after counting, so only counts are shuffled.
-    counted = postings.groupBy("id", "length", "word").agg(F.count(F.lit(1)).alias("times")).withColumn("part", _part("word"))
-    spread = F.pmod(F.xxhash64("id"), F.lit(SPREAD))
-    (counted.select("word", "id", "times", "length", "part").repartition("part", spread).sortWithinPartitions("part", "word")
-     .write.partitionBy("part").parquet(f"{path}/postings"))
+    # More reviews are sorted by more tasks, and the postings of a word go to more files.
+    spread = F.pmod(F.xxhash64("id"), F.lit(max(SPREAD, 4 * range_partitions(reviews, TASK_BYTES) // PARTS)))
+    (repartition_by(word_counts(reviews).withColumn("part", _part("word")), "part", spread)
+     .sortWithinPartitions("part", "word").write.partitionBy("part").parquet(f"{path}/postings"))
     stored = reviews.sparkSession.read.schema(_POSTING).parquet(f"{path}/postings")
     totals = stored.agg(F.sum("times").alias("words"), F.count_distinct("id").alias("reviews"))
     totals.write.parquet(f"{path}/totals")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from conftest import data_dir
-from starmart.plans import activity, mart, ods
+from starmart.plans import activity, mart, ods, search
 from starmart.sources.feeds import read_feed
 
 
@@ -23,6 +23,16 @@ def test_fact_table_plan(spark):
                                 if "ReadSchema" in line)
 
 
+def test_words_of_reviews_are_counted_within_their_rows(spark):
+    # Made-up reviews.
+    texts = {"a": "Soup, soup; cold SOUP and bread", "b": "x", "c": "!!", "d": None, "e": "b a b"}
+    counts = search.word_counts(spark.createDataFrame(list(texts.items()), "id string, text string"))
+    assert "Aggregate" not in _plan(counts) and "Exchange" not in _plan(counts)
+    assert sorted(map(tuple, counts.select("id", "word", "times", "length").collect())) == [
+        ("a", "and", 1, 6), ("a", "bread", 1, 6), ("a", "cold", 1, 6), ("a", "soup", 3, 6), ("b", "x", 1, 1),
+        ("e", "a", 1, 3), ("e", "b", 2, 3)]
+
+
 def test_filters_reach_the_scan(spark):
     root = data_dir("sf0.01")
     df = ods.ods_review(read_feed(spark, root, "review"))
