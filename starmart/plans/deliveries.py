@@ -94,7 +94,7 @@ class DeliveredTable:
         """Write buckets to a new folder; a marker row gives one without rows a folder as well."""
         nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET]
         markers = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int").select(*nothing, BUCKET)
-        _write_buckets(rows.unionByName(markers), f"{self.root}/{name}/{folder}")
+        _write_buckets(rows.unionByName(markers).repartition(BUCKET), f"{self.root}/{name}/{folder}")
 
     def _changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         columns = [c for c in sorted(self.schema.names) if c != self.key]
