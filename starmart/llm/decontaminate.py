@@ -79,7 +79,8 @@ def seeds(texts: DataFrame, window: int = WINDOW, tables: list[np.ndarray] | Non
                     fits &= (length[:len(seed)] >= LEAST_WORDS) & (length[:len(seed)] < window)
                 if held:
                     for k, table in enumerate(held.value):
-                        fits[fits] = table[_slot(seed[fits], k)]
+                        slot = _slot(seed[fits], k)
+                        fits[fits] = (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1
                 place = np.flatnonzero(fits)
                 places.append(place)
                 found.append(seed[place])
@@ -105,16 +106,15 @@ def _slot(seed: np.ndarray, table: int) -> np.ndarray:
 
 
 def _bit_tables(known: DataFrame) -> list[np.ndarray]:
-    """Two tables of 2**24 flags that mark the seeds of ``known``; built as bitmap pages of 4 kB."""
+    """Two tables of 2**24 bits that mark the seeds of ``known``, lowest bit of a byte first; built as pages of 4 kB."""
     tables = []
     for k in range(2):
         slot: Column = F.shiftright("seed", _TABLE_BITS * k).bitwiseAND(F.lit((1 << _TABLE_BITS) - 1))
         pages = known.select(slot.alias("slot")).groupBy(F.shiftright("slot", _PAGE_BITS).alias("page")).agg(
             F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << _PAGE_BITS) - 1))).alias("bits"))
-        table = np.zeros(1 << _TABLE_BITS, dtype=bool)
+        table = np.zeros(1 << (_TABLE_BITS - 3), dtype=np.uint8)
         for page, bits in pages.toLocalIterator():
-            table[page << _PAGE_BITS:(page + 1) << _PAGE_BITS] = np.unpackbits(
-                np.frombuffer(bytes(bits), np.uint8), bitorder="little")
+            table[page << (_PAGE_BITS - 3):(page + 1) << (_PAGE_BITS - 3)] = np.frombuffer(bytes(bits), np.uint8)
         tables.append(table)
     return tables
 

@@ -13,7 +13,10 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once in a task; one longer text makes a slice of its own.
-SLICE_BYTES = 2 << 20
+# Word hashes take many times its memory, in every Python worker.
+SLICE_BYTES = 1 << 19
+# Bytes of one long text that are counted at once.
+PART_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -61,9 +64,9 @@ def data(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parts(text: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A slice's bytes and offsets in parts of at most SLICE_BYTES; only one long text gives several."""
-    for at in range(0, max(len(text), 1), SLICE_BYTES):
-        to = min(at + SLICE_BYTES, len(text))
+    """A slice's bytes and offsets in parts of at most PART_BYTES; only one long text gives several."""
+    for at in range(0, max(len(text), 1), PART_BYTES):
+        to = min(at + PART_BYTES, len(text))
         yield text[at:to], np.clip(ends, at, to) - at
 
 

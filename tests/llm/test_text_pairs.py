@@ -144,3 +144,14 @@ def test_changed_passages_are_found(spark):
     assert sorted(r.doc_id for r in clean.collect()) == [6, 100, 101, 102, 103]
     assert decontaminate.overlaps(docs, benchmark.limit(0)).count() == 0
     assert decontaminate.overlaps(docs.limit(0), benchmark).count() == 0
+
+
+def test_bit_tables_are_small_and_hold_every_seed(spark):
+    texts = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(300)))], "doc_id long, text string")
+    known = decontaminate.seeds(texts)
+    tables = decontaminate._bit_tables(known)
+    assert sum(table.nbytes for table in tables) <= 2 * (1 << 24) // 8
+    found = {r.seed for r in decontaminate.seeds(texts, tables=tables).collect()}
+    assert {r.seed for r in known.collect()} <= found
+    other = spark.createDataFrame([(2, " ".join(f"x{i}" for i in range(300)))], "doc_id long, text string")
+    assert decontaminate.seeds(other, tables=tables).isEmpty()
