@@ -35,7 +35,7 @@ from starmart.schemas import (
     WEATHER_PRECIPITATION,
     WEATHER_TEMPERATURE,
 )
-from starmart.session import materialize, scratch_path
+from starmart.session import broadcast_if_small, materialize, scratch_path
 from starmart.sources.feeds import read_feed
 from starmart.sources.files import read_csv, write_csv
 from starmart.sources.store import ParquetStore, as_quarantine_records
@@ -117,11 +117,10 @@ class _Loader:
         existing = self._existing(spec)
         if existing is not None:
             # A snapshot: this load's own write must not count as already stored.
-            stored = materialize(existing.select(F.col("id").alias("_stored")).distinct())
-            tagged = kept.join(stored, kept["id"] == stored["_stored"], "left")
-            rejected.append(_reason(tagged.where(F.col("_stored").isNotNull()).drop("_stored"),
-                                    "id already stored"))
-            kept = tagged.where(F.col("_stored").isNull()).drop("_stored")
+            stored = broadcast_if_small(materialize(
+                existing.select(F.col("id").alias("_stored")).join(kept, F.col("_stored") == F.col("id"), "left_semi").distinct()))
+            rejected.append(_reason(kept.join(stored, F.col("id") == F.col("_stored"), "left_semi"), "id already stored"))
+            kept = kept.join(stored, F.col("id") == F.col("_stored"), "left_anti")
         for col, parent in parents:
             kept, dangling = drop_dangling(kept, col, parent, "id")
             rejected.append(dangling)

@@ -121,3 +121,11 @@ def test_copies_are_counted_where_they_are_collapsed(spark):
     assert [tuple(r) for r in kept.select("id", "v", COPIES).collect()] == [("a", 1, 3)]
     assert sorted(map(tuple, rejected.select("v", COPIES, "failed_rule").collect())) == [
         (1, 1, "id repeated"), (1, 2, "id null"), (2, 2, "id repeated")]
+
+
+def test_rows_with_a_key_of_their_own_are_not_shuffled_to_check_it(spark):
+    rows = spark.range(0, 100, 1, 4).selectExpr("cast(id as string) AS id", "cast(id div 25 as int) AS part")
+    kept, rejected = collapse_and_check_key(rows, "id")
+    places = kept.select("part", F.spark_partition_id().alias("now")).collect()
+    assert len(places) == 100 and all(r.part == r.now for r in places)
+    assert rejected.isEmpty()
