@@ -137,7 +137,7 @@ def _copy(spark: SparkSession, places: list[_Place], listed: DataFrame, work: st
     report = []
     for place in places:
         copy = f"{work}/copies/{place.name}"
-        _without(place.read(spark), place, listed).write.mode("overwrite").parquet(copy)
+        _without(place.read(spark), place, listed).write.mode("overwrite").option("compression", "zstd").parquet(copy)
         if place.name in [spec.name for spec in TABLES]:
             before = place.read(spark).count()
             after, changed = spark.read.parquet(copy).agg(F.count(F.lit(1)), F.count_if(_CHANGED)).first()
