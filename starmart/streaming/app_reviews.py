@@ -23,6 +23,8 @@ OPINION_DAYS = 365
 # An alarm compares the stars of so many latest ratings with as many before them.
 RECENT = 10
 DROP = 10.0
+# Groups that businesses are dealt to by their ids.
+GROUPS = 1024
 
 
 def _start(found: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -81,30 +83,35 @@ def _low(stars: list[float]) -> bool:
 
 
 def _alarms(key: tuple[Any, ...], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in a business's ratings; judge those of deliveries that the watermark has passed.
+    """Take in the ratings of a group of businesses; judge those of deliveries that the watermark has passed.
 
-    The state holds the latest stars, and the ratings whose delivery may go on.
+    The state holds each business's latest stars, and the ratings whose delivery may go on.
     """
-    stars, open_ratings = state.get if state.exists else ([], [])
-    stars = list(stars)
-    ratings = {tuple(r) for r in open_ratings}
+    stars: dict[str, list[float]] = {}
+    ratings: dict[str, set[tuple]] = {}
+    for business, latest, open_ratings in state.get[0] if state.exists else []:
+        stars[business], ratings[business] = list(latest), {tuple(r) for r in open_ratings}
     if not state.hasTimedOut:
         for batch in batches:
             good = batch[batch["valid"]]
-            ratings |= set(zip(good["delivered"].tolist(), good["date"], good["review_id"], good["stars"].tolist(),
-                               good["delivered_at"]))
+            for business, *rating in zip(good["business_id"], good["delivered"].tolist(), good["date"],
+                                         good["review_id"], good["stars"].tolist(), good["delivered_at"]):
+                ratings.setdefault(business, set()).add(tuple(rating))
     passed = state.getCurrentWatermarkMs()
     found = []
-    for rating in sorted(r for r in ratings if r[0] < passed):
-        was_low = _low(stars)
-        stars = [*stars, rating[3]][-2 * RECENT:]
-        if _low(stars) and not was_low:
-            found.append((key[0], rating[2], rating[4], sum(stars[RECENT:]) / RECENT, sum(stars[:RECENT]) / RECENT))
-    ratings = {r for r in ratings if r[0] >= passed}
-    if stars or ratings:
-        state.update((stars, sorted(ratings)))
-        if ratings:
-            state.setTimeoutTimestamp(max(min(r[0] for r in ratings), passed + 1))
+    for business, rated in ratings.items():
+        latest = stars.get(business, [])
+        for rating in sorted(r for r in rated if r[0] < passed):
+            was_low = _low(latest)
+            latest = [*latest, rating[3]][-2 * RECENT:]
+            if _low(latest) and not was_low:
+                found.append((business, rating[2], rating[4], sum(latest[RECENT:]) / RECENT, sum(latest[:RECENT]) / RECENT))
+        stars[business], ratings[business] = latest, {r for r in rated if r[0] >= passed}
+    if ratings:
+        state.update(([(business, stars[business], sorted(rated)) for business, rated in ratings.items()],))
+        first = min((r[0] for rated in ratings.values() for r in rated), default=None)
+        if first is not None:
+            state.setTimeoutTimestamp(max(first, passed + 1))
     if found:
         yield pd.DataFrame(found, columns=["business_id", "review_id", "delivered_at", "recent_avg", "earlier_avg"])
 
@@ -115,7 +122,8 @@ def rating_alarms(app_reviews: DataFrame) -> DataFrame:
     Ratings count in the order of their delivery, then date and id.  A delivery
     is judged once a row of a later one has arrived, so micro-batches may cut
     it anywhere; a row with nothing but a later ``delivered_at`` closes the last one.
-    Deliveries must arrive in order.
+    Deliveries must arrive in order.  Businesses share the state of their group,
+    since a call for each of them would take far longer than the ratings do.
     """
     rated = app_reviews.withColumn("_time", F.to_timestamp("delivered_at")).withWatermark("_time", "1 second")
     valid: Column = F.col("stars").between(1, 5) & ~F.isnan("stars") & parse_timestamp("date").isNotNull()
@@ -123,10 +131,11 @@ def rating_alarms(app_reviews: DataFrame) -> DataFrame:
     rows = rated.select(F.coalesce("business_id", F.lit("")).alias("business_id"), "review_id", "date", "stars",
                         "delivered_at", F.unix_millis("_time").alias("delivered"),
                         F.coalesce(valid & F.col("business_id").isNotNull(), F.lit(False)).alias("valid"), "_time")
-    return rows.groupBy("business_id").applyInPandasWithState(
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("business_id"), F.lit(GROUPS)))
+    return grouped.groupBy("group").applyInPandasWithState(
         _alarms, "business_id string, review_id string, delivered_at string, recent_avg double, earlier_avg double",
-        "stars array<double>, ratings array<struct<delivered:long,date:string,review_id:string,stars:double,"
-        "delivered_at:string>>", "append", GroupStateTimeout.EventTimeTimeout)
+        "businesses array<struct<business_id:string,stars:array<double>,ratings:array<struct<delivered:long,date:string,"
+        "review_id:string,stars:double,delivered_at:string>>>>", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_rating_alarms(app_reviews: DataFrame, path: str, checkpoint: str,

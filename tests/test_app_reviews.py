@@ -68,6 +68,16 @@ def test_alarms_do_not_depend_on_batches(spark, tmp_path, batch_rows):
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out").collect())) == sorted(expected)
 
 
+def test_alarms_keep_one_state_for_many_businesses(spark, tmp_path):
+    at = _texts(START)
+    rows = [(f"r{i}", "u", f"b{i}", 4.0, at, at) for i in range(3000)]
+    spark.createDataFrame(rows, app_reviews.APP_REVIEW).write.parquet(f"{tmp_path}/in")
+    query = app_reviews.start_rating_alarms(spark.readStream.schema(app_reviews.APP_REVIEW).parquet(f"{tmp_path}/in"),
+                                            f"{tmp_path}/out", f"{tmp_path}/ck", available_now=True)
+    query.awaitTermination()
+    assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] <= app_reviews.GROUPS
+
+
 @pytest.mark.parametrize("lateness", [None, "3000 days"])
 def test_opinions_meet_whichever_comes_first(spark, tmp_path, lateness):
     def written(i, user, days, seconds=0, stars="4.0"):
