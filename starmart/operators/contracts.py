run_warehouse: a load reads its staged tables less often

Symptom: loading the store read the staged reviews about fifteen times, and the quarantine of rejected reviews alone read them up to eight times.
Evidence: the key check left rows with a shared or missing key to be found again by every later step, each reference was checked in a pass of its own, and numbered tables counted their rows again for each use.
Fix: rows with a shared or missing key are grouped and stored once, references to several parents are checked in one pass, and the offsets of serial ids are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1234 -> 1169 s, shuffle 0.53 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 28.75 -> 17.61 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 3445 -> 2929 s, shuffle 3.34 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 172.63 -> 105.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 655 -> 655 MB; with hot keys, at 1 GB of input CPU 1340 -> 965 s, shuffle 0.52 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 28.73 -> 17.59 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -7,6 +7,9 @@ instead of failing on the first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,24 +125,35 @@ def foreign_key_violations(child: DataFrame, col: str, parent: DataFrame, key: s
     return refs.join(parents.distinct(), "missing_id", "left_anti")
 
 
-def drop_dangling(child: DataFrame, col: str, parent: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``child`` into rows whose reference exists (or is null) and dangling rows.
+def drop_dangling(child: DataFrame, col: str | Sequence[str], parent: DataFrame | Sequence[DataFrame],
+                  key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``child`` into rows whose references exist (or are null) and dangling rows.
 
-    The dangling values are found first from the child's distinct references
-    (collapsed per task before the shuffle, so a value carried by a third of
-    all rows is one row by then) and an anti join to the parents.  The child
-    is then matched against that usually tiny set, broadcast after a size
-    check, so the large child side is never shuffled on a skewed key.  The
-    dangling set is checkpointed once, so the child's references are scanned
-    once for the size check and both joins.
+    With several columns, each has the parent at its place, and a rejected row
+    names the first column without one.  The dangling values of all columns are
+    found together, in one pass over the child's distinct references (collapsed
+    per task before the shuffle, so a value carried by a third of all rows is
+    one row by then) and an anti join to the parents.  The child is then matched
+    against those usually tiny sets, broadcast after a size check, so the large
+    child side is never shuffled on a skewed key.
     """
-    refs = child.select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    parents = parent.select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    missing = broadcast_if_small(materialize(refs.join(parents, "_ref", "left_anti")))
-    kept = child.join(missing, child[col] == missing["_ref"], "left_anti")
-    rejected = child.join(missing, child[col] == missing["_ref"], "left_semi").withColumn(
-        FAILED_RULE, F.lit(f"{col} has no parent")
-    )
+    cols, parents = ([col], [parent]) if isinstance(col, str) else (col, parent)
+
+    def numbered(i: int, value: str) -> Column:
+        return F.struct(F.lit(i).alias("_at"), F.col(value).alias("_ref"))
+
+    refs = child.select(F.inline(F.array(*[numbered(i, c) for i, c in enumerate(cols)])))
+    known = reduce(DataFrame.unionByName, (p.select(numbered(i, key).alias("r")).select("r.*") for i, p in enumerate(parents)))
+    missing = materialize(refs.where("_ref is not null").distinct().join(
+        known.where("_ref is not null").distinct(), ["_at", "_ref"], "left_anti"))
+    kept, found, reasons = child, child, []
+    for i, c in enumerate(cols):
+        value = f"_missing_{i}"
+        values = broadcast_if_small(missing.where(F.col("_at") == i).select(F.col("_ref").alias(value)))
+        kept = kept.join(values, F.col(c) == F.col(value), "left_anti")
+        found = found.join(values, F.col(c) == F.col(value), "left")
+        reasons.append(F.when(F.col(value).isNotNull(), F.lit(f"{c} has no parent")))
+    rejected = found.select(*child.columns, F.coalesce(*reasons).alias(FAILED_RULE)).where(F.col(FAILED_RULE).isNotNull())
     return kept, rejected
 
 
@@ -148,21 +162,20 @@ def collapse_and_check_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFram
 
     Returns (kept, rejected); ``COPIES`` says how many equal rows each row
     stands for.  Only hashes of the keys are shuffled to find those that occur
-    more than once.  Their rows are then grouped, while all others, usually
-    nearly the whole table, stay where they are.  Null keys are set aside
-    first, so they never gather in one task.
+    more than once.  Their rows, and those without a key, are grouped and stored
+    once, while all others, usually nearly the whole table, stay where they are.
     """
-    def collapsed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
-
-    null_key = collapsed(df.where(F.col(key).isNull())).withColumn(FAILED_RULE, F.lit(f"{key} null"))
-    keyed, hashed = df.where(F.col(key).isNotNull()), F.xxhash64(key)
+    has_key, hashed = F.col(key).isNotNull(), F.xxhash64(key)
     # Different keys with one hash are only grouped in vain.
     shared = broadcast_if_small(materialize(
-        keyed.groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")))
-    single = keyed.join(shared, hashed == F.col("_hash"), "left_anti").withColumn(COPIES, F.lit(1).cast("long"))
-    counted = collapsed(keyed.join(shared, hashed == F.col("_hash"), "left_semi").repartition(key)).withColumn(
-        "_k", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    kept = single.unionByName(counted.where(F.col("_k") == 1).drop("_k"))
-    repeated = counted.where(F.col("_k") > 1).drop("_k").withColumn(FAILED_RULE, F.lit(f"{key} repeated"))
-    return kept, repeated.unionByName(null_key)
+        df.where(has_key).groupBy(hashed.alias("_hash")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").select("_hash")))
+    single = df.where(has_key).join(shared, hashed == F.col("_hash"), "left_anti").withColumn(COPIES, F.lit(1).cast("long"))
+    # Rows without a key are dealt by all their values, so they never gather in one task.
+    dealt = F.when(has_key, hashed).otherwise(F.xxhash64(*df.columns))
+    unclear = df.join(shared, dealt == F.col("_hash"), "left").where(~has_key | F.col("_hash").isNotNull())
+    counted = materialize(unclear.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES)).withColumn(
+        "_k", F.count(F.lit(1)).over(Window.partitionBy(dealt, key))))
+    kept = single.unionByName(counted.where(has_key & (F.col("_k") == 1)).drop("_k"))
+    rejected = counted.where(~has_key | (F.col("_k") > 1)).drop("_k").withColumn(
+        FAILED_RULE, F.when(has_key, F.lit(f"{key} repeated")).otherwise(F.lit(f"{key} null")))
+    return kept, rejected

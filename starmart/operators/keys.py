@@ -55,13 +55,14 @@ def add_surrogate_key(
         "_pos", F.col("_row_tag").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     )
     # One row per partition: bounded by the partition count, never by the data.
+    # They are stored, or each use of the keyed rows would count them all again.
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    keyed = ranged.join(F.broadcast(offsets), "_part").withColumn(
+    keyed = ranged.join(F.broadcast(materialize(offsets)), "_part").withColumn(
         id_col, (F.lit(start) + F.col("_offset") + F.col("_pos")).cast("int")
     )
     return keyed.select(id_col, *cols)

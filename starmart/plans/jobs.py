@@ -121,8 +121,8 @@ class _Loader:
                 existing.select(F.col("id").alias("_stored")).join(kept, F.col("_stored") == F.col("id"), "left_semi").distinct()))
             rejected.append(_reason(kept.join(stored, F.col("id") == F.col("_stored"), "left_semi"), "id already stored"))
             kept = kept.join(stored, F.col("id") == F.col("_stored"), "left_anti")
-        for col, parent in parents:
-            kept, dangling = drop_dangling(kept, col, parent, "id")
+        if parents:
+            kept, dangling = drop_dangling(kept, *zip(*parents), "id")
             rejected.append(dangling)
         self._finish(spec, input_df, kept, rejected)
 
@@ -133,8 +133,8 @@ class _Loader:
         if self._done(spec):
             return
         kept, rejected, known = build(self._start(spec), self._existing(spec))
-        for col, parent in parents:
-            kept, dangling = drop_dangling(kept, col, parent, "id")
+        if parents:
+            kept, dangling = drop_dangling(kept, *zip(*parents), "id")
             rejected = rejected + [dangling]
         self._finish(spec, input_df, kept, rejected, known)
 

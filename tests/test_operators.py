@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions import lenient_int, parse_timestamp, split_list
 from starmart.operators.columns import project, rename_columns
-from starmart.operators.contracts import COPIES, collapse_and_check_key, conform, foreign_key_violations, primary_key_violations
+from starmart.operators.contracts import (
+    COPIES,
+    collapse_and_check_key,
+    conform,
+    drop_dangling,
+    foreign_key_violations,
+    primary_key_violations,
+)
 from starmart.operators.keys import add_surrogate_key
 from starmart.operators.rules import apply_rules, not_containing_any, not_null
 from starmart.operators.versions import latest_versions
@@ -129,3 +136,34 @@ def test_rows_with_a_key_of_their_own_are_not_shuffled_to_check_it(spark):
     places = kept.select("part", F.spark_partition_id().alias("now")).collect()
     assert len(places) == 100 and all(r.part == r.now for r in places)
     assert rejected.isEmpty()
+
+
+def _scans(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+
+def test_checked_rows_read_their_input_once(spark, tmp_path):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("b", 2), (None, 1), ("c", 3)]
+    spark.createDataFrame(rows, "id string, v int").write.parquet(str(tmp_path / "rows"))
+    kept, rejected = collapse_and_check_key(spark.read.parquet(str(tmp_path / "rows")), "id")
+    assert (_scans(kept), _scans(rejected)) == (1, 0)
+    assert sorted(map(tuple, kept.collect())) == [("a", 1, 2), ("c", 3, 1)]
+
+
+def test_references_to_several_parents_are_checked_together(spark, tmp_path):
+    rows = [("b1", "u1"), ("b1", "gone"), ("gone", "u1"), ("gone", "gone"), (None, "gone"), ("b1", None), ("u1", "u1")]
+    spark.createDataFrame(rows, "business_id string, user_id string").write.parquet(str(tmp_path / "rows"))
+    parents = [spark.createDataFrame([(i,), (i,), (None,)], "id string") for i in ("b1", "u1")]
+    kept, rejected = drop_dangling(spark.read.parquet(str(tmp_path / "rows")), ["business_id", "user_id"], parents, "id")
+    assert (_scans(kept), _scans(rejected)) == (1, 1)
+    assert set(map(tuple, kept.collect())) == {("b1", "u1"), ("b1", None)}
+    assert set(map(tuple, rejected.collect())) == {
+        ("b1", "gone", "user_id has no parent"), ("gone", "u1", "business_id has no parent"),
+        ("gone", "gone", "business_id has no parent"), (None, "gone", "user_id has no parent"),
+        ("u1", "u1", "business_id has no parent")}
+
+
+def test_numbered_rows_are_counted_once(spark):
+    rows = spark.createDataFrame([(3,), (1,), (2,)], "x int")
+    plan = add_surrogate_key(rows, ["x"], partitions=2)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Window" not in plan
