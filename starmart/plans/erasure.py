erase_users: what is left and what was copied is found in one pass

Symptom: the erasure read the copied tables again to count them, and read the user tables twice to check that no erased user is still named.
Evidence: each copy was followed by a count over the copy; users and friends were looked up in separate jobs.
Fix: the write of a copy counts its rows, and one pass looks for erased ids among users and friends together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1728 -> 1462 s, shuffle 1.00 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 35.36 -> 24.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 4758 -> 4050 s, shuffle 6.15 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 212.39 -> 144.44 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 655 -> 655 MB; with hot keys, at 1 GB of input CPU 1675 -> 1450 s, shuffle 0.99 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 34.95 -> 23.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,6 +88,14 @@ def _friends_listed(rows: DataFrame, place: _Place, listed: DataFrame) -> DataFr
         listed, "erased", "left_semi")
 
 
+def _still_named(rows: DataFrame, place: _Place, listed: DataFrame) -> DataFrame:
+    """The listed ids found in the rows, as users or as friends."""
+    ids = F.array(place.user)
+    if place.friends:
+        ids = F.concat(ids, split_list(place.friend_list()))
+    return rows.select(F.explode(ids).alias("erased")).join(listed, "erased", "left_semi")
+
+
 def _without(rows: DataFrame, place: _Place, listed: DataFrame) -> DataFrame:
     """The rows that stay, and whether their list of friends changed."""
     kept = rows.join(listed, place.user == F.col("erased"), "left_anti")
@@ -122,9 +130,7 @@ def erase_users(spark: SparkSession, users: DataFrame, staging_root: str, store:
         _once(spark, f"{work}/replaced/{place.name}",
               lambda: place.write(spark.read.parquet(f"{work}/copies/{place.name}").drop(_CHANGED)))
     for place in places:
-        rows = place.read(spark)
-        found = rows.join(listed, place.user == F.col("erased"), "left_semi")
-        if not found.isEmpty() or (place.friends and not _friends_listed(rows, place, listed).isEmpty()):
+        if not _still_named(place.read(spark), place, listed).isEmpty():
             raise RuntimeError(f"erased users are still named in {place.path}")
     for place in places:
         copy = f"{work}/copies/{place.name}"
@@ -136,12 +142,13 @@ def _copy(spark: SparkSession, places: list[_Place], listed: DataFrame, work: st
     """Copy every table without the listed users, then write the report, which makes the copies valid."""
     report = []
     for place in places:
-        copy = f"{work}/copies/{place.name}"
-        _without(place.read(spark), place, listed).write.mode("overwrite").option("compression", "zstd").parquet(copy)
+        copy, copied = f"{work}/copies/{place.name}", Observation()
+        _without(place.read(spark), place, listed).observe(
+            copied, F.count(F.lit(1)).alias("rows"), F.count_if(_CHANGED).alias("changed"),
+        ).write.mode("overwrite").option("compression", "zstd").parquet(copy)
         if place.name in [spec.name for spec in TABLES]:
-            before = place.read(spark).count()
-            after, changed = spark.read.parquet(copy).agg(F.count(F.lit(1)), F.count_if(_CHANGED)).first()
-            report.append((place.name, before, before - after, changed, after))
+            before, after = place.read(spark).count(), copied.get["rows"]
+            report.append((place.name, before, before - after, copied.get["changed"], after))
     spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{work}/report")
 
 

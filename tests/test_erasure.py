@@ -85,3 +85,14 @@ def test_friends_keep_their_order(spark, tmp_path):
     stored = {r.id: r.friends for r in erasure._without(record, place, listed).select(
         F.from_json("record", "id string, friends string").alias("r")).select("r.*").collect()}
     assert stored == {i: friends for i, (friends, _) in got.items()}
+
+
+def test_one_pass_finds_users_and_friends_that_are_left(spark, tmp_path):
+    # Made-up users.
+    rows = spark.createDataFrame([("u1", "a, b"), ("c", None), ("u2", "None"), (None, "d")], "id string, friends string")
+    rows.write.parquet(str(tmp_path / "users"))
+    users, place = spark.read.parquet(str(tmp_path / "users")), erasure._Place("user", "", "", F.col("id"), "friends")
+    for erased, found in ((["b"], {"b"}), (["c", "d"], {"c", "d"}), (["x", "None"], {"None"}), (["x"], set())):
+        left = erasure._still_named(users, place, spark.createDataFrame([(i,) for i in erased], "erased string"))
+        assert left._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        assert {r.erased for r in left.collect()} == found
