rerun_ods_append: no comparison where nothing was stored before

Symptom: a load in append mode shuffled and stored whole tables to compare them with stored rows, also when no earlier load had stored any.
Evidence: a stopped load that is run again leaves out its own rows, so it compared every table with an empty one.
Fix: the load looks first whether earlier loads left rows, and compares only then.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1810 -> 1441 s, shuffle 1.18 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 18.77 -> 10.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 203 -> 139 MB; at 6 GB of input CPU 4925 -> 3588 s, shuffle 7.14 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 112.57 -> 64.70 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 276 -> 168 MB; with hot keys, at 1 GB of input CPU 1953 -> 1339 s, shuffle 1.17 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 18.52 -> 10.66 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 203 -> 139 MB.

@@ -65,15 +65,13 @@ class _Loader:
         self.mode = mode
         self.stats: list[tuple] = []
 
-    def _existing(self, spec):
+    def _existing(self, spec) -> DataFrame | None:
+        """The rows of earlier loads, or None where there are none to compare with."""
         if self.mode == "append":
-            return self.store.read(spec, exclude_load=self.load_id)
+            stored = self.store.read(spec, exclude_load=self.load_id)
+            return None if stored.isEmpty() else stored
         return None
 
-    def _start(self, spec) -> int:
-        existing = self._existing(spec)
-        return 1 if existing is None else max_key(existing) + 1
-
     def _finish(self, spec, input_df: DataFrame, kept: DataFrame, rejected: list[DataFrame], stored: int = 0) -> None:
         """Write kept rows and the quarantine, then record the load's statistics.
 
@@ -132,7 +130,8 @@ class _Loader:
         """``build(start, stored)`` returns numbered kept rows, rejected frames and how many rows were stored before."""
         if self._done(spec):
             return
-        kept, rejected, known = build(self._start(spec), self._existing(spec))
+        existing = self._existing(spec)
+        kept, rejected, known = build(1 if existing is None else max_key(existing) + 1, existing)
         if parents:
             kept, dangling = drop_dangling(kept, *zip(*parents), "id")
             rejected = rejected + [dangling]

@@ -40,3 +40,12 @@ def test_load_statistics_and_reruns(spark):
     after = jobs.run_mart(spark, store, mode="append", load_id="third")
     assert after.where("review_id = 'a-review-made-for-tests'").count() == after.where(
         F.col("review_id") == old["review_id"]).count()
+
+
+def test_first_append_compares_with_no_stored_rows(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path / "store"))
+    store.create_table(TIP)
+    row = spark.createDataFrame([(7, "b", "u", None, 0, "made up for the test")], TIP.schema)
+    store.write(row, TIP, "stopped", "append")
+    assert jobs._Loader(spark, store, "stopped", "append")._existing(TIP) is None
+    assert jobs._Loader(spark, store, "next", "append")._existing(TIP).count() == 1
